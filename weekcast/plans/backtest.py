@@ -92,3 +92,29 @@ def rolling_backtest(spark: SparkSession, data_dir: str, first: str = "2018-03-0
     )
     keys = ["split_date", *KEYS]
     return ev.error_metrics(baseline_pairs(val, keys), [*keys, "method"])
+
+
+def all_series_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-week last-value and moving-average forecasts of every
+    category-state-city series from its latest weeks."""
+    from pyspark.sql import Window
+
+    from weekcast.operators.aggregation import STATE
+    from weekcast.plans import profiling
+
+    series = [CATEGORY, STATE, CITY]
+    weekly_rows = profiling.all_series_weekly(spark, data_dir)
+    w = Window.partitionBy(*series).orderBy(WEEK)
+    last = Window.partitionBy(*series).orderBy(F.desc(WEEK))
+    latest = weekly_rows.select(
+        *series, WEEK, F.col("sales_amount_sum").cast("double").alias("lv"),
+        F.avg("sales_amount_sum").over(w.rowsBetween(-2, 0)).alias("ma"),
+        F.row_number().over(last).alias("_rn"),
+    ).where(F.col("_rn") == 1)
+    methods = F.explode(F.array(
+        F.struct(F.lit(fc.LAST_VALUE).alias("method"), F.col("lv").alias("forecast")),
+        F.struct(F.lit(fc.MOVING_AVERAGE).alias("method"), F.col("ma").alias("forecast")),
+    ))
+    return latest.select(*series, F.date_add(F.col(WEEK), 7).alias("forecast_week"), methods.alias("m")).select(
+        *series, "m.method", "forecast_week", F.col("m.forecast").cast("double").alias("forecast")
+    )

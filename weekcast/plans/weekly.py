@@ -125,3 +125,31 @@ def training_set(spark: SparkSession, data_dir: str, split_date=DEFAULT_SPLIT,
     frame = training_frame(spark, data_dir, split_date, horizon)
     spl.write_snapshot(frame, snapshot_dir, split_date)
     return spark.read.parquet(snapshot_dir).where(F.col("split_date") == F.lit(spl._date(split_date)))
+
+
+def multi_horizon_targets(spark: SparkSession, data_dir: str, split_date=DEFAULT_SPLIT,
+                          horizons=(1, 2, 3, 4)) -> DataFrame:
+    """Targets 1..4 weeks ahead, each with its own leakage-free split:
+    validation starts ``7 * h`` days after the split date."""
+    model = build_features(spark, data_dir).select(*agg.CITY_KEYS, feat.TARGET_SOURCE)
+    labelled = feat.add_targets(model, horizons=horizons)
+    per_h = F.explode(F.array(*[
+        F.struct(F.lit(h).alias("horizon"), F.col(feat.target_name(h)).alias("target"),
+                 spl.subset_column(split_date, h).alias("subset"))
+        for h in horizons
+    ]))
+    return labelled.select(*agg.CITY_KEYS, per_h.alias("t")).select(
+        *agg.CITY_KEYS, F.col("t.horizon").cast("int").alias("horizon"),
+        F.col("t.target").cast("double").alias("target"), F.col("t.subset").alias("subset"),
+    ).where(F.col("subset").isNotNull())
+
+
+def filled_weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model table on gap-filled weeks: every segment series gets a
+    row for every week (sales zero-filled), so lags and the next-week
+    target count calendar weeks."""
+    from weekcast.operators import grid
+
+    national, city = weekly_tables(spark, data_dir)
+    filled = grid.gap_fill(grid.series_date_grid(city), city).select(*agg.CITY_KEYS, *agg.MEASURE_NAMES)
+    return feat.add_targets(feat.model_table(filled, national), horizons=(1,))
