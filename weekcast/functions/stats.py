@@ -14,6 +14,7 @@ from statistics import NormalDist
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 # Ship this module's functions to Python workers by value, so the UDFs
 # work even where the package is not installed on the executors.
@@ -110,16 +111,16 @@ def _map(fn, *series):
     return pd.Series(out, dtype="float64")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def ks_p_value(x: pd.Series) -> pd.Series:
     return _map(kolmogorov_sf, x)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def chi2_p_value(stat: pd.Series, dof: pd.Series) -> pd.Series:
     return _map(chi2_sf, stat, dof)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def two_sided_normal_p_value(z: pd.Series) -> pd.Series:
     return _map(lambda v: 2.0 * normal_sf(abs(v)), z)

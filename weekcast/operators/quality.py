@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from weekcast.functions import stats
 
-ERROR = F.col("prediction") - F.col("target")
-APE = F.when(F.col("target") != 0, F.lit(100.0) * F.abs(ERROR) / F.abs(F.col("target")))
-
 
 def scored_rows(frames: DataFrame) -> DataFrame:
     """Rows with both values, with ``error`` and ``ape`` columns."""
+    error = F.col("prediction") - F.col("target")
+    ape = F.when(F.col("target") != 0, F.lit(100.0) * F.abs(error) / F.abs(F.col("target")))
     return frames.where(F.col("prediction").isNotNull() & F.col("target").isNotNull()).select(
-        "*", ERROR.alias("error"), APE.alias("ape")
+        "*", error.alias("error"), ape.alias("ape")
     )
 
 
