@@ -1,7 +1,7 @@
 """Order preparation: roll-up, star join and enrichment of order lines.
 
 Partitioning plan. Order lines are hash-partitioned once on
-``order_id``; that single shuffle satisfies the duplicate removal on
+``order_id`` by the reader; that single shuffle satisfies the duplicate removal on
 (order_id, order_item_id), the roll-up on (order_id, product_id) and the
 join with order headers on order_id, so the largest table moves over the
 network once. Product and customer joins are left to adaptive execution:
@@ -43,15 +43,13 @@ LAST_MONTH = "2018-08"
 NEW_CLIENT_KEYS = ["customer_id", "product_category_name", "customer_state", "customer_city"]
 
 
-def item_rollup(lines: DataFrame, partitioned: bool = True) -> DataFrame:
+def item_rollup(lines: DataFrame) -> DataFrame:
     """One row per (order, product): units with a price, revenue, freight.
 
     ``sales_amount`` counts rows with a non-NULL price; sums over no
-    values are 0. With ``partitioned`` the lines are hash-partitioned on
-    order_id first, which also serves a later join on order_id.
+    values are 0. Lines already hash-partitioned on order_id (as the
+    reader returns them) are rolled up without another shuffle.
     """
-    if partitioned:
-        lines = lines.repartition("order_id")
     return lines.groupBy("order_id", "product_id").agg(
         F.count("price").alias("sales_amount"),
         F.coalesce(F.sum("price"), F.lit(0.0)).cast("double").alias("sales_value"),
@@ -154,10 +152,10 @@ def enrich_order_lines(star: DataFrame, holidays: DataFrame, first_month: str =
     in_range = star.where(
         dates.month_range_filter("order_purchase_timestamp", first_month, last_month)
     )
-    df = add_calendar_columns(in_range)
+    df = first_purchase_flag(in_range, keys=client_keys)
+    df = add_calendar_columns(df)
     df = df.withColumn("flag_approved_order", approved_flag("order_status"))
     df = add_holidays(df, holidays, on=holiday_on)
-    df = first_purchase_flag(df, keys=client_keys)
     return df.select(*ENRICHED_COLUMNS)
 
 

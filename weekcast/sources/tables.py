@@ -42,8 +42,13 @@ def orders(spark: SparkSession, data_dir: str, columns=ORDER_COLUMNS) -> DataFra
 
 
 def order_lines(spark: SparkSession, data_dir: str, columns=LINE_COLUMNS) -> DataFrame:
-    """Units sold, one row per (order id, item number)."""
-    return read_table(spark, data_dir, ORDER_LINES, columns).dropDuplicates(
+    """Units sold, one row per (order id, item number).
+
+    Lines are hash-partitioned on order_id before duplicates are
+    dropped: that one shuffle also serves the roll-up per (order,
+    product) and the join with order headers.
+    """
+    return read_table(spark, data_dir, ORDER_LINES, columns).repartition("order_id").dropDuplicates(
         ["order_id", "order_item_id"]
     )
 
