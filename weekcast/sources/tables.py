@@ -2,9 +2,12 @@
 
 Each reader selects only the columns the jobs use, so Parquet scans
 prune the rest, and removes the repeated rows the extracts are known to
-carry. Keys of repeated rows are named by the tables' own guarantees:
-an order id (orders) or an (order id, item number) pair (order lines)
-identifies a row, so duplicates are dropped on those keys.
+carry. The tables guarantee that rows equal in their key (order id for
+orders, order id and item number for order lines) are copies, so
+removing rows repeated in every read column removes exactly the copies.
+Both tables are hash-partitioned on order_id first: that one shuffle
+serves the duplicate removal (a hash aggregate), the roll-up per
+(order, product) and the join of lines with order headers.
 """
 
 from __future__ import annotations
@@ -38,19 +41,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
 
 def orders(spark: SparkSession, data_dir: str, columns=ORDER_COLUMNS) -> DataFrame:
     """Order headers, one row per order id (arrival repeats removed)."""
-    return read_table(spark, data_dir, ORDERS, columns).dropDuplicates(["order_id"])
+    columns = [*(["order_id"] if "order_id" not in columns else []), *columns]
+    return read_table(spark, data_dir, ORDERS, columns).repartition("order_id").distinct()
 
 
 def order_lines(spark: SparkSession, data_dir: str, columns=LINE_COLUMNS) -> DataFrame:
-    """Units sold, one row per (order id, item number).
-
-    Lines are hash-partitioned on order_id before duplicates are
-    dropped: that one shuffle also serves the roll-up per (order,
-    product) and the join with order headers.
-    """
-    return read_table(spark, data_dir, ORDER_LINES, columns).repartition("order_id").dropDuplicates(
-        ["order_id", "order_item_id"]
-    )
+    """Units sold, one row per (order id, item number). The row key is
+    always read, so units of one product in one order stay apart."""
+    columns = [*[k for k in ("order_id", "order_item_id") if k not in columns], *columns]
+    return read_table(spark, data_dir, ORDER_LINES, columns).repartition("order_id").distinct()
 
 
 def products(spark: SparkSession, data_dir: str, columns=PRODUCT_COLUMNS) -> DataFrame:
