@@ -107,17 +107,38 @@ def labelled(df: DataFrame, label: str) -> DataFrame:
     return df.where(F.col(label).isNotNull())
 
 
+ROWS_PER_PARTITION = 50_000
+
+
+def training_vectors(encoder: PipelineModel, rows: DataFrame, label: str,
+                     rows_per_partition: int = ROWS_PER_PARTITION) -> tuple[DataFrame, DataFrame]:
+    """(cached, sized): encoded (features, label) rows, cached, and the
+    same rows in as many partitions as their count needs. Each boosting iteration runs jobs over every
+    partition, so a few hundred weekly rows spread over many partitions
+    would cost far more in scheduling than in work; large tables keep
+    one partition per ``rows_per_partition`` rows."""
+    encoded = encoder.transform(rows).select(FEATURES, F.col(label).cast("double").alias(label)).persist()
+    n = encoded.count()
+    wanted = max(1, -(-n // rows_per_partition))
+    have = encoded.rdd.getNumPartitions()
+    if wanted < have:
+        return encoded, encoded.coalesce(wanted)
+    if wanted > have:
+        return encoded, encoded.repartition(wanted)
+    return encoded, encoded
+
+
 def train_model(train: DataFrame, label: str, roles: FeatureRoles | None = None,
                 **params) -> tuple[PipelineModel, FeatureRoles]:
     """Fit encoder and regressor on rows with a label."""
     roles = roles or FeatureRoles.of(train)
     rows = labelled(train, label)
     encoder, bins = fit_encoder(rows, roles)
-    encoded = encoder.transform(rows).select(FEATURES, F.col(label).cast("double").alias(label)).persist()
+    cached, encoded = training_vectors(encoder, rows, label)
     try:
         gbt = regressor(label, bins, **params).fit(encoded)
     finally:
-        encoded.unpersist()
+        cached.unpersist()
     return PipelineModel(stages=[*encoder.stages, gbt]), roles
 
 
@@ -186,7 +207,7 @@ def fit_trials(train: DataFrame, label: str, trials, roles: FeatureRoles, parall
     cached feature vectors; independent fits run as concurrent jobs."""
     rows = labelled(train, label)
     encoder, bins = fit_encoder(rows, roles)
-    encoded = encoder.transform(rows).select(FEATURES, F.col(label).cast("double").alias(label)).persist()
+    cached, encoded = training_vectors(encoder, rows, label)
     try:
         def fit(params):
             depth, iterations, min_leaf = params
@@ -196,4 +217,4 @@ def fit_trials(train: DataFrame, label: str, trials, roles: FeatureRoles, parall
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             return list(pool.map(fit, trials))
     finally:
-        encoded.unpersist()
+        cached.unpersist()

@@ -107,11 +107,12 @@ def feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 TRIAL_SCHEMA = ("trial int, depth int, iterations int, min_data_in_leaf int")
 
 
-def trial_scores(spark: SparkSession, frame: DataFrame, trials, parallelism: int = 4):
+def trial_scores(spark: SparkSession, frame: DataFrame, trials, parallelism: int | None = None):
     """Fit every trial; return the models and their validation pairs
     (one pair per validation row with a label, keyed by trial)."""
     train = spl.train_rows(frame).drop("subset")
     roles = mdl.FeatureRoles.of(train)
+    parallelism = parallelism or min(len(trials), max(1, spark.sparkContext.defaultParallelism))
     models = mdl.fit_trials(train, LABEL, trials, roles, parallelism)
     val = mdl.labelled(spl.validation_rows(frame), LABEL)
     scored = None
@@ -126,8 +127,11 @@ def trial_scores(spark: SparkSession, frame: DataFrame, trials, parallelism: int
 
 
 def run_search(spark: SparkSession, data_dir: str, n_trials: int = 15, seed: int = mdl.SEARCH_SEED,
-               split_date=weekly.DEFAULT_SPLIT, parallelism: int = 4):
-    """Fit all trials, save each model, and return (settings, pairs)."""
+               split_date=weekly.DEFAULT_SPLIT, parallelism: int | None = None):
+    """Fit all trials, save each model, and return (settings, pairs).
+
+    Trials are independent fits; by default as many run at once as the
+    cluster has task slots, up to the number of trials."""
     frame = split_frame(spark, data_dir, split_date)
     trials = mdl.draw_trials(n_trials, seed)
     models, roles, pairs = trial_scores(spark, frame, trials, parallelism)
