@@ -2,16 +2,20 @@
 
 Drift statistics depend on the data only through per-value counts, so
 the stream keeps counts instead of rows: each batch counts the values
-of its new current rows and writes them under its batch id (overwriting
-that folder, so a replayed batch is idempotent). The drift of all rows
-received so far is then computed from the reference counts and the sum
-of the current counts of batches up to this one, and published under
-the batch id. The file source's checkpoint records which files were
-read, so a restarted stream neither skips nor rereads a file.
+of its new current rows, adds them to the cumulative counts of the
+previous batch and writes the sum under its own batch id (overwriting
+that folder, so a replayed batch is idempotent). Each trigger therefore
+reads one earlier version, whose size is bounded by the distinct values
+seen, not by the rows or batches received. The drift of all rows
+received so far is computed from these counts and the reference counts
+and published under the batch id. The file source's checkpoint records
+which files were read, so a restarted stream neither skips nor rereads
+a file.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +26,28 @@ def reference_counts(reference: DataFrame, columns) -> DataFrame:
     return drift.value_counts(reference.withColumn("_side_", F.lit(drift.REFERENCE)), columns, "_side_")
 
 
+def previous_counts(spark: SparkSession, counts_dir: str, batch_id: int):
+    """Cumulative current counts of the latest batch before ``batch_id``,
+    or None for the first batch."""
+    try:
+        versions = spark.read.parquet(counts_dir)
+    except AnalysisException:
+        return None
+    last = versions.where(F.col("batch_id") < batch_id).select(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    return spark.read.parquet(f"{counts_dir}/batch_id={last}")
+
+
 def drift_publisher(spark: SparkSession, columns, numeric_of: dict, ref_counts_dir: str,
                     reference_rows: int, out_dir: str):
     """foreachBatch function: add the batch's counts, publish drift."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         new = drift.value_counts(batch.withColumn("_side_", F.lit(drift.CURRENT)), columns, "_side_")
-        new.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
-        received = spark.read.parquet(f"{out_dir}/counts").where(F.col("batch_id") <= batch_id).drop("batch_id")
+        previous = previous_counts(spark, f"{out_dir}/counts", batch_id)
+        received = new if previous is None else drift.merge_counts(previous, new)
+        received.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
+        received = spark.read.parquet(f"{out_dir}/counts/batch_id={batch_id}")
         counts = drift.merge_counts(spark.read.parquet(ref_counts_dir), received)
         summary = drift.column_summary(counts, columns, numeric_of)
         result = drift.dataset_drift(drift.column_drift(counts, summary, reference_rows))
