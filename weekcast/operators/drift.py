@@ -112,20 +112,48 @@ def _with_summary(counts: DataFrame, summary: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(summary.drop("numeric")), "column_name")
 
 
-def ecdf_stats(counts: DataFrame, summary: DataFrame) -> DataFrame:
+ECDF_BUCKETS = 64
+
+
+def ecdf_stats(counts: DataFrame, summary: DataFrame, buckets: int = ECDF_BUCKETS) -> DataFrame:
     """KS statistic and Wasserstein distance per numeric column.
 
     Empirical distribution functions come from running sums over the
     column's distinct values in order; the area between them is summed
-    over the gaps to the next distinct value.
+    over the gaps to the next distinct value. So that one column's
+    distinct values are not all sorted in one task, each column's values
+    are cut into about ``buckets`` ranges at approximate quantiles of its
+    distinct values: running sums run per (column, range), and each
+    range adds the totals of the ranges before it, taken from a table of
+    one row per range.
     """
-    num = _with_summary(counts.where(F.col("numeric")), summary).where(F.col("both_sides"))
-    w = Window.partitionBy("column_name").orderBy("num")
+    num = _with_summary(counts.where(F.col("numeric")), summary).where(F.col("both_sides")).select(
+        "column_name", "num", "c_r", "c_c", "n_r", "n_c"
+    )
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = num.groupBy("column_name").agg(
+        F.array_distinct(F.percentile_approx("num", probs, 10 * buckets)).alias("_cuts"))
+    ranged = num.join(F.broadcast(cuts), "column_name").withColumn(
+        "_range", F.size(F.filter("_cuts", lambda b: b < F.col("num")))
+    ).drop("_cuts")
+    per_range = Window.partitionBy("column_name").orderBy("_range")
+    ranges = ranged.groupBy("column_name", "_range").agg(
+        F.sum("c_r").alias("_r_tot"), F.sum("c_c").alias("_c_tot"), F.min("num").alias("_lo")
+    ).select(
+        "column_name", "_range",
+        F.coalesce(F.sum("_r_tot").over(per_range.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_r_off"),
+        F.coalesce(F.sum("_c_tot").over(per_range.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_c_off"),
+        F.lead("_lo").over(per_range).alias("_next_lo"),
+    )
+    w = Window.partitionBy("column_name", "_range").orderBy("num")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gaps = num.select(
+    gaps = ranged.join(F.broadcast(ranges), ["column_name", "_range"]).select(
         "column_name",
-        F.abs(F.sum("c_r").over(run) / F.col("n_r") - F.sum("c_c").over(run) / F.col("n_c")).alias("gap"),
-        (F.lead("num").over(w) - F.col("num")).alias("width"),
+        F.abs((F.col("_r_off") + F.sum("c_r").over(run)) / F.col("n_r")
+              - (F.col("_c_off") + F.sum("c_c").over(run)) / F.col("n_c")).alias("gap"),
+        (F.coalesce(F.lead("num").over(w), F.col("_next_lo")) - F.col("num")).alias("width"),
     )
     return gaps.groupBy("column_name").agg(
         F.max("gap").alias("ks_statistic"),
