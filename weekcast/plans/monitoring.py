@@ -38,15 +38,18 @@ def write_monitoring_snapshots(spark: SparkSession, data_dir: str, dates=(REFERE
     return path
 
 
-def snapshot_pair(spark: SparkSession, data_dir: str, current=CURRENT_DATE) -> DataFrame:
-    path = write_monitoring_snapshots(spark, data_dir)
+def snapshot_pair(spark: SparkSession, data_dir: str, current=CURRENT_DATE,
+                  dates=(REFERENCE_DATE, CURRENT_DATE)) -> DataFrame:
+    path = write_monitoring_snapshots(spark, data_dir, dates)
     return spl.read_snapshot_pair(spark, path, current)
 
 
 def snapshot_pair_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current and reference validation rows as one table with a side
-    column, read from only the two split dates' partitions."""
-    return snapshot_pair(spark, data_dir).select(*CITY_KEYS, "side", LABEL)
+    column, read from only the two split dates' partitions of a folder
+    that also holds an earlier split date."""
+    pair = snapshot_pair(spark, data_dir, dates=(weekly.DEFAULT_SPLIT, REFERENCE_DATE, CURRENT_DATE))
+    return pair.select(*CITY_KEYS, "side", LABEL)
 
 
 def model_columns_of(df: DataFrame) -> list:
