@@ -37,6 +37,8 @@ JOBS = [
     (profiling.holiday_by_day, sql.HOLIDAY_BY_DAY),
     (profiling.new_client_by_person, sql.NEW_CLIENT_BY_PERSON),
     (modelling.best_run, sql.BEST_RUN),
+    (backtest.horizon_backtest, sql.HORIZON_BACKTEST),
+    (backtest.holiday_effect, sql.HOLIDAY_EFFECT),
 ]
 
 

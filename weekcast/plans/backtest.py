@@ -118,3 +118,58 @@ def all_series_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFram
     return latest.select(*series, F.date_add(F.col(WEEK), 7).alias("forecast_week"), methods.alias("m")).select(
         *series, "m.method", "forecast_week", F.col("m.forecast").cast("double").alias("forecast")
     )
+
+
+def horizon_backtest(spark: SparkSession, data_dir: str, split_date=weekly.DEFAULT_SPLIT,
+                     horizons=(1, 2, 3, 4)) -> DataFrame:
+    """Baseline accuracy 1..4 weeks ahead.
+
+    For horizon h the validation rows start ``7 * h`` days after the
+    split; each row's last value and three-row moving average (over that
+    horizon's validation rows of its series) forecast the units ``h``
+    rows later, scored row-wise (actual 0 scored as 0.1) per horizon and
+    method. Shows how fast the baselines lose accuracy with distance.
+    """
+    from pyspark.sql import Window
+
+    from weekcast.operators.aggregation import STATE
+
+    model = weekly.build_features(spark, data_dir).select(WEEK, CATEGORY, STATE, CITY, feat.TARGET_SOURCE)
+    labelled = feat.add_targets(model, horizons=horizons)
+    per_h = F.explode(F.array(*[
+        F.struct(F.lit(h).alias("horizon"), F.col(feat.target_name(h)).alias("target"),
+                 spl.subset_column(split_date, h).alias("subset"))
+        for h in horizons
+    ]))
+    rows = labelled.select(WEEK, CATEGORY, STATE, CITY, feat.TARGET_SOURCE, per_h.alias("t")).select(
+        WEEK, CATEGORY, STATE, CITY, feat.TARGET_SOURCE, "t.*"
+    ).where(F.col("subset") == spl.VALIDATION)
+    w = Window.partitionBy("horizon", *KEYS).orderBy(WEEK, STATE).rowsBetween(-2, 0)
+    actual = F.when(F.col("target") == 0, F.lit(0.1)).otherwise(F.col("target"))
+    pairs = rows.select(
+        "horizon", actual.alias("actual"), F.col(feat.TARGET_SOURCE).cast("double").alias("_lv"),
+        F.avg(feat.TARGET_SOURCE).over(w).alias("_ma"),
+    ).select(
+        "horizon", "actual",
+        F.explode(F.array(
+            F.struct(F.lit(fc.LAST_VALUE).alias("method"), F.col("_lv").alias("forecast")),
+            F.struct(F.lit(fc.MOVING_AVERAGE).alias("method"), F.col("_ma").alias("forecast")),
+        )).alias("f"),
+    ).select(F.col("horizon").cast("int").alias("horizon"), "f.method", "f.forecast", "actual").where(
+        F.col("forecast").isNotNull() & F.col("actual").isNotNull()
+    )
+    return ev.error_metrics(pairs, ["horizon", "method"])
+
+
+def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean weekly units per category in weeks flagged as holiday weeks
+    and in the other weeks, over the national weekly table, with their
+    ratio (NULL when a category has no week of one kind)."""
+    national = weekly.national_weekly(spark, data_dir)
+    by_kind = national.groupBy(CATEGORY).agg(
+        F.avg(F.when(F.col("flag_holiday_max") == 1, F.col("sales_amount_sum"))).alias("holiday_mean_units"),
+        F.avg(F.when(F.col("flag_holiday_max") == 0, F.col("sales_amount_sum"))).alias("other_mean_units"),
+        F.count_if(F.col("flag_holiday_max") == 1).alias("holiday_weeks"),
+        F.count_if(F.col("flag_holiday_max") == 0).alias("other_weeks"),
+    )
+    return by_kind.withColumn("lift", F.try_divide(F.col("holiday_mean_units"), F.col("other_mean_units")))

@@ -370,3 +370,40 @@ BEST_RUN = """
 SELECT run_id, split_date, rmse, mape, model_uri FROM tuning_runs
 WHERE experiment_name = 'weekly_units_tuning' AND rmse IS NOT NULL
 ORDER BY rmse, run_id LIMIT 1"""
+
+HORIZON_BACKTEST = f"""WITH {_BASE}, {_CITY_WEEKLY},
+leads AS (
+  SELECT order_purchase_date, product_category_name, customer_state, customer_city, sales_amount_sum,
+    lead(sales_amount_sum, 1) OVER w AS t1, lead(sales_amount_sum, 2) OVER w AS t2,
+    lead(sales_amount_sum, 3) OVER w AS t3, lead(sales_amount_sum, 4) OVER w AS t4
+  FROM city_weekly
+  WINDOW w AS (PARTITION BY product_category_name, customer_city ORDER BY order_purchase_date, customer_state)),
+long AS (
+  SELECT l.*, h AS horizon, CAST(CASE h WHEN 1 THEN t1 WHEN 2 THEN t2 WHEN 3 THEN t3 ELSE t4 END AS DOUBLE) AS target
+  FROM leads l, (SELECT unnest([1, 2, 3, 4]) AS h)),
+val AS (SELECT * FROM long WHERE order_purchase_date >= DATE '2018-05-01' + 7 * horizon),
+pairs AS (
+  SELECT horizon, 'latest_value_forecast' AS method, CAST(sales_amount_sum AS DOUBLE) AS forecast,
+         CASE WHEN target = 0 THEN 0.1 ELSE target END AS actual
+  FROM val
+  UNION ALL
+  SELECT horizon, 'ma_forecast', avg(sales_amount_sum) OVER (PARTITION BY horizon, product_category_name, customer_city
+         ORDER BY order_purchase_date, customer_state ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+         CASE WHEN target = 0 THEN 0.1 ELSE target END
+  FROM val)
+SELECT CAST(horizon AS INTEGER) AS horizon, method, {_METRICS}
+FROM pairs WHERE forecast IS NOT NULL AND actual IS NOT NULL GROUP BY horizon, method"""
+
+HOLIDAY_EFFECT = f"""WITH {_BASE},
+national AS (
+  SELECT order_purchase_date, product_category_name, CAST(max(flag_holiday) AS INTEGER) AS flag_holiday_max,
+         CAST(sum(sales_amount) AS BIGINT) AS sales_amount_sum
+  FROM categorised GROUP BY order_purchase_date, product_category_name),
+by_kind AS (
+  SELECT product_category_name,
+    avg(CASE WHEN flag_holiday_max = 1 THEN sales_amount_sum END) AS holiday_mean_units,
+    avg(CASE WHEN flag_holiday_max = 0 THEN sales_amount_sum END) AS other_mean_units,
+    count(*) FILTER (WHERE flag_holiday_max = 1) AS holiday_weeks,
+    count(*) FILTER (WHERE flag_holiday_max = 0) AS other_weeks
+  FROM national GROUP BY product_category_name)
+SELECT *, holiday_mean_units / nullif(other_mean_units, 0) AS lift FROM by_kind"""
