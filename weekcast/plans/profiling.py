@@ -132,14 +132,14 @@ def series_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_date_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, city = weekly.weekly_tables(spark, data_dir)
+    _, city = weekly.weekly_tables(spark, data_dir, all_categories=False)
     return grid.series_date_grid(city).select(agg.WEEK, *agg.CITY_KEYS[1:])
 
 
 def gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment city weekly rows for every series and week, sales zero-
     filled; series totals are unchanged."""
-    _, city = weekly.weekly_tables(spark, data_dir)
+    _, city = weekly.weekly_tables(spark, data_dir, all_categories=False)
     filled = grid.gap_fill(grid.series_date_grid(city), city)
     return filled.select(*agg.CITY_KEYS, *agg.MEASURE_NAMES)
 

@@ -40,6 +40,13 @@ def top_values(df: DataFrame, col: str, n: int) -> DataFrame:
     )
 
 
+def segment_categories(lines: DataFrame, n_categories: int = N_CATEGORIES) -> DataFrame:
+    """Rows of the most frequent categories (a list of at most ``n``
+    values, broadcast into a semi join)."""
+    cats = top_values(lines, agg.CATEGORY, n_categories).select(agg.CATEGORY)
+    return lines.join(F.broadcast(cats), agg.CATEGORY, "left_semi")
+
+
 def segment_filter(lines: DataFrame, n_categories: int = N_CATEGORIES,
                    n_cities: int = N_CITIES) -> DataFrame:
     """Rows of the most frequent categories and cities.
@@ -47,22 +54,25 @@ def segment_filter(lines: DataFrame, n_categories: int = N_CATEGORIES,
     The chosen value lists have at most ``n`` rows each, so they are
     broadcast into semi joins.
     """
-    cats = top_values(lines, agg.CATEGORY, n_categories).select(agg.CATEGORY)
     cities = top_values(lines, agg.CITY, n_cities).select(agg.CITY)
-    return lines.join(F.broadcast(cats), agg.CATEGORY, "left_semi").join(
-        F.broadcast(cities), agg.CITY, "left_semi"
-    )
+    return segment_categories(lines, n_categories).join(F.broadcast(cities), agg.CITY, "left_semi")
 
 
 def categorised(lines: DataFrame) -> DataFrame:
     return lines.where(F.col(agg.CATEGORY).isNotNull())
 
 
-def weekly_frames(lines: DataFrame, n_categories: int = N_CATEGORIES,
-                  n_cities: int = N_CITIES) -> tuple[DataFrame, DataFrame]:
-    """(national weekly, segment city weekly) as lazy frames."""
+def weekly_frames(lines: DataFrame, n_categories: int = N_CATEGORIES, n_cities: int = N_CITIES,
+                  all_categories: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(national weekly, segment city weekly) as lazy frames.
+
+    ``all_categories=False`` computes national rows only for the
+    segment's categories, which is all the model table joins; those rows
+    are the same as in the full table, since the filter removes whole
+    (week, category) groups.
+    """
     lines = categorised(lines)
-    national = agg.national_weekly(lines)
+    national = agg.national_weekly(lines if all_categories else segment_categories(lines, n_categories))
     city = agg.city_weekly(segment_filter(lines, n_categories, n_cities))
     return national, city
 
@@ -73,7 +83,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def weekly_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                  **kwargs) -> tuple[DataFrame, DataFrame]:
+                  all_categories: bool = True, **kwargs) -> tuple[DataFrame, DataFrame]:
     """Write the national and segment city weekly tables; return both.
 
     The order lines are persisted while both aggregates are computed, so
@@ -82,7 +92,7 @@ def weekly_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = out_dir or work_dir(spark, "weekly", fresh=True)
     lines = enriched_lines(spark, data_dir, **kwargs).persist()
     try:
-        national, city = weekly_frames(lines)
+        national, city = weekly_frames(lines, all_categories=all_categories)
         national = write_table(national, f"{out_dir}/national_weekly")
         city = write_table(city, f"{out_dir}/city_weekly")
     finally:
@@ -105,7 +115,7 @@ def national_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 154-column model table of the segment."""
-    national, city = weekly_tables(spark, data_dir)
+    national, city = weekly_tables(spark, data_dir, all_categories=False)
     return feat.model_table(city, national)
 
 
@@ -150,6 +160,6 @@ def filled_weekly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     target count calendar weeks."""
     from weekcast.operators import grid
 
-    national, city = weekly_tables(spark, data_dir)
+    national, city = weekly_tables(spark, data_dir, all_categories=False)
     filled = grid.gap_fill(grid.series_date_grid(city), city).select(*agg.CITY_KEYS, *agg.MEASURE_NAMES)
     return feat.add_targets(feat.model_table(filled, national), horizons=(1,))
