@@ -64,9 +64,17 @@ def changelog_writer(table_dir: str):
 def start_weekly_units(spark: SparkSession, source_dir: str, lines: DataFrame, products: DataFrame,
                        customers: DataFrame, table_dir: str, checkpoint_dir: str,
                        available_now: bool = True, processing_time: str = "1 hour",
-                       files_per_batch: int | None = 1):
-    """Start the stream; returns the running StreamingQuery."""
-    by_category = lines_by_order_category(lines, products)
+                       files_per_batch: int | None = 1, static_dir: str | None = None):
+    """Start the stream; returns the running StreamingQuery.
+
+    The static side of a stream-static join is evaluated again for every
+    micro-batch, so the (order, category) roll-up of the lines is written
+    once (to ``static_dir``, by default beside the checkpoint) and each
+    batch only scans it.
+    """
+    static_dir = static_dir or f"{checkpoint_dir.rstrip('/')}_lines_by_category"
+    lines_by_order_category(lines, products).write.mode("overwrite").parquet(static_dir)
+    by_category = spark.read.parquet(static_dir)
     agg = weekly_units(order_stream(spark, source_dir, files_per_batch=files_per_batch), by_category, customers)
     writer = (agg.writeStream.outputMode("update").foreachBatch(changelog_writer(table_dir))
               .option("checkpointLocation", checkpoint_dir))
