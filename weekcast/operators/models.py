@@ -152,10 +152,11 @@ def round_half_even(c) -> F.Column:
 
 
 def save_model(spark: SparkSession, model: PipelineModel, roles: FeatureRoles, path: str) -> None:
-    """Save the pipeline and, beside it, its input columns and types."""
-    model.write().overwrite().save(f"{path}/pipeline")
-    spark.createDataFrame([(json.dumps(roles.schema),)], "schema string").coalesce(1).write.mode(
-        "overwrite").text(f"{path}/input_schema")
+    """Save the pipeline and, beside it, its input columns and types, to
+    a new folder (an existing model is never replaced)."""
+    model.write().save(f"{path}/pipeline")
+    spark.createDataFrame([(json.dumps(roles.schema),)], "schema string").coalesce(1).write.text(
+        f"{path}/input_schema")
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list]:

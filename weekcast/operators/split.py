@@ -51,15 +51,21 @@ def validation_rows(split: DataFrame) -> DataFrame:
 
 
 def write_snapshot(split: DataFrame, path: str, split_date) -> None:
-    """Write one split's rows under ``split_date=<d>/subset=<s>``.
+    """Add one split's rows under ``split_date=<d>/subset=<s>``.
 
-    Dynamic partition overwrite replaces only this split date's
-    partitions, so snapshots of other dates stay.
+    Snapshots of other dates stay; a split date that is already present
+    is an error rather than being replaced or written twice.
     """
+    from weekcast.session import parquet_exists
+
+    d = _date(split_date)
+    if parquet_exists(split.sparkSession, path):
+        existing = split.sparkSession.read.parquet(path).where(F.col("split_date") == F.lit(d)).limit(1)
+        if existing.count():
+            raise ValueError(f"snapshot for split date {d} already exists in {path}")
     (
-        split.withColumn("split_date", F.lit(_date(split_date)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        split.withColumn("split_date", F.lit(d))
+        .write.mode("append")
         .partitionBy("split_date", "subset")
         .parquet(path)
     )

@@ -221,7 +221,7 @@ def score_table(spark: SparkSession, model_path: str, features: DataFrame, out_p
     """Load a saved model, check the input, write unrounded predictions."""
     model, schema = mdl.load_model(spark, model_path)
     mdl.check_input(features, schema)
-    mdl.predict(model, features, CITY_KEYS).write.mode("overwrite").parquet(out_path)
+    mdl.predict(model, features, CITY_KEYS).write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 

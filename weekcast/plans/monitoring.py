@@ -178,6 +178,6 @@ def monitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = drift.column_drift(counts, summary, ref_rows)
     out = work_dir(spark, "monitor_report", fresh=True)
     columns = weekly.write_table(columns, f"{out}/column_drift")
-    drift.dataset_drift(columns).write.mode("overwrite").parquet(f"{out}/dataset_drift")
-    quality.regression_quality(frames).write.mode("overwrite").parquet(f"{out}/regression_quality")
+    drift.dataset_drift(columns).write.parquet(f"{out}/dataset_drift")
+    quality.regression_quality(frames).write.parquet(f"{out}/regression_quality")
     return columns

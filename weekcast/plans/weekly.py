@@ -78,7 +78,9 @@ def weekly_frames(lines: DataFrame, n_categories: int = N_CATEGORIES, n_cities:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to a new Parquet folder (an existing one is an error,
+    never replaced) and return the table read back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -42,6 +42,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def parquet_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a readable Parquet table."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """Path below the checkpoint root for a job's written tables.
 

@@ -67,13 +67,13 @@ def column_profile(df: DataFrame, table_name: str, columns) -> DataFrame:
 
 def ingest_csv_tables(spark: SparkSession, csv_paths: dict, out_dir: str) -> DataFrame:
     """Read each raw CSV table, write it typed as Parquet under
-    ``out_dir/<table>`` and return the column profile of what was
-    written."""
+    ``out_dir/<table>`` (new folders; existing ones are an error) and
+    return the column profile of what was written."""
     profiles = []
     for table, path in csv_paths.items():
         columns = RAW_SCHEMAS[table]
         typed = read_csv_table(spark, path, columns)
-        typed.write.mode("overwrite").parquet(f"{out_dir}/{table}")
+        typed.write.parquet(f"{out_dir}/{table}")
         profiles.append(column_profile(spark.read.parquet(f"{out_dir}/{table}"), table, columns))
     out = profiles[0]
     for p in profiles[1:]:

@@ -3,8 +3,9 @@
 Drift statistics depend on the data only through per-value counts, so
 the stream keeps counts instead of rows: each batch counts the values
 of its new current rows, adds them to the cumulative counts of the
-previous batch and writes the sum under its own batch id (overwriting
-that folder, so a replayed batch is idempotent). Each trigger therefore
+previous batch and writes the sum under its own batch id (a replayed
+batch finds its folders complete and writes nothing, so it is
+idempotent). Each trigger therefore
 reads one earlier version, whose size is bounded by the distinct values
 seen, not by the rows or batches received. The drift of all rows
 received so far is computed from these counts and the reference counts
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.operators import drift
+from weekcast.session import parquet_exists
 
 
 def reference_counts(reference: DataFrame, columns) -> DataFrame:
@@ -43,16 +45,19 @@ def drift_publisher(spark: SparkSession, columns, numeric_of: dict, ref_counts_d
                     reference_rows: int, out_dir: str):
     """foreachBatch function: add the batch's counts, publish drift."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        new = drift.value_counts(batch.withColumn("_side_", F.lit(drift.CURRENT)), columns, "_side_")
-        previous = previous_counts(spark, f"{out_dir}/counts", batch_id)
-        received = new if previous is None else drift.merge_counts(previous, new)
-        received.write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
-        received = spark.read.parquet(f"{out_dir}/counts/batch_id={batch_id}")
+        counts_path = f"{out_dir}/counts/batch_id={batch_id}"
+        if not parquet_exists(spark, counts_path):
+            new = drift.value_counts(batch.withColumn("_side_", F.lit(drift.CURRENT)), columns, "_side_")
+            previous = previous_counts(spark, f"{out_dir}/counts", batch_id)
+            received = new if previous is None else drift.merge_counts(previous, new)
+            received.write.parquet(counts_path)
+        received = spark.read.parquet(counts_path)
         counts = drift.merge_counts(spark.read.parquet(ref_counts_dir), received)
         summary = drift.column_summary(counts, columns, numeric_of)
         result = drift.dataset_drift(drift.column_drift(counts, summary, reference_rows))
-        (result.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{out_dir}/published/batch_id={batch_id}"))
+        published_path = f"{out_dir}/published/batch_id={batch_id}"
+        if not parquet_exists(spark, published_path):
+            result.withColumn("batch_id", F.lit(batch_id)).write.parquet(published_path)
     return publish
 
 
@@ -64,7 +69,8 @@ def start_recurring_drift(spark: SparkSession, reference: DataFrame, source_dir:
     types = dict(reference.dtypes)
     numeric_of = {c: types[c] != "string" for c in columns}
     ref_dir = f"{out_dir}/reference_counts"
-    reference_counts(reference, columns).write.mode("overwrite").parquet(ref_dir)
+    if not parquet_exists(spark, ref_dir):
+        reference_counts(reference, columns).write.parquet(ref_dir)
     reference_rows = reference.count()
     reader = spark.readStream.schema(reference.schema)
     if files_per_batch:

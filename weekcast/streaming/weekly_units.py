@@ -8,8 +8,9 @@ deduplication; late orders, however late, update the state of their own
 purchase week, since no watermark drops them.
 
 The sink is a changelog: each batch writes the groups it changed under
-its batch id (overwriting that batch's folder, so a replayed batch is
-idempotent), and the current table is the latest version of each group.
+its batch id (a replayed batch finds its folder complete and writes
+nothing, so it is idempotent), and the current table is the latest
+version of each group.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from weekcast.functions import dates
 from weekcast.operators.aggregation import CATEGORY, CITY, CITY_KEYS, STATE, WEEK
 from weekcast.operators.preparation import FIRST_MONTH, LAST_MONTH
+from weekcast.session import parquet_exists
 from weekcast.streaming.orders import order_stream
 
 UNIT_COLUMNS = [*CITY_KEYS, "orders", "sales_amount_sum", "sales_value_sum"]
@@ -55,9 +57,12 @@ def weekly_units(orders: DataFrame, by_category: DataFrame, customers: DataFrame
 
 
 def changelog_writer(table_dir: str):
+    """foreachBatch sink: a batch replayed after a restart finds its
+    folder complete and writes nothing, so each batch lands once."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{table_dir}/batch_id={batch_id}"))
+        path = f"{table_dir}/batch_id={batch_id}"
+        if not parquet_exists(batch.sparkSession, path):
+            batch.withColumn("batch_id", F.lit(batch_id)).write.parquet(path)
     return write
 
 
@@ -73,7 +78,8 @@ def start_weekly_units(spark: SparkSession, source_dir: str, lines: DataFrame, p
     batch only scans it.
     """
     static_dir = static_dir or f"{checkpoint_dir.rstrip('/')}_lines_by_category"
-    lines_by_order_category(lines, products).write.mode("overwrite").parquet(static_dir)
+    if not parquet_exists(spark, static_dir):
+        lines_by_order_category(lines, products).write.parquet(static_dir)
     by_category = spark.read.parquet(static_dir)
     agg = weekly_units(order_stream(spark, source_dir, files_per_batch=files_per_batch), by_category, customers)
     writer = (agg.writeStream.outputMode("update").foreachBatch(changelog_writer(table_dir))
