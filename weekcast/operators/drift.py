@@ -112,21 +112,33 @@ def _with_summary(counts: DataFrame, summary: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(summary.drop("numeric")), "column_name")
 
 
-ECDF_BUCKETS = 64
+# Distinct values of one column that one task sorts in a single window;
+# columns beyond it are cut into ranges of about this many values.
+VALUES_PER_TASK = 1_000_000
+MAX_RANGES = 4096
 
 
-def ecdf_stats(counts: DataFrame, summary: DataFrame, buckets: int = ECDF_BUCKETS) -> DataFrame:
+def ecdf_stats(counts: DataFrame, summary: DataFrame, buckets: int | None = None) -> DataFrame:
     """KS statistic and Wasserstein distance per numeric column.
 
     Empirical distribution functions come from running sums over the
     column's distinct values in order; the area between them is summed
-    over the gaps to the next distinct value. So that one column's
-    distinct values are not all sorted in one task, each column's values
-    are cut into about ``buckets`` ranges at approximate quantiles of its
-    distinct values: running sums run per (column, range), and each
-    range adds the totals of the ranges before it, taken from a table of
-    one row per range.
+    over the gaps to the next distinct value.
+
+    While every column has at most ``VALUES_PER_TASK`` distinct values,
+    one window per column does this. Beyond that, so that one column's
+    values are not all sorted in one task, each column's values are cut
+    into ``buckets`` ranges at approximate quantiles of its distinct
+    values: running sums run per (column, range), and each range adds
+    the totals of the ranges before it, taken from a table of one row
+    per range. The choice reads the largest distinct count from the
+    summary, one row per column.
     """
+    if buckets is None:
+        widest = summary.where(F.col("numeric")).agg(F.max("d_all")).first()[0] or 0
+        if widest <= VALUES_PER_TASK:
+            return _ecdf_single_window(counts, summary)
+        buckets = min(MAX_RANGES, -(-widest // VALUES_PER_TASK) * 4)
     num = _with_summary(counts.where(F.col("numeric")), summary).where(F.col("both_sides")).select(
         "column_name", "num", "c_r", "c_c", "n_r", "n_c"
     )
@@ -161,8 +173,26 @@ def ecdf_stats(counts: DataFrame, summary: DataFrame, buckets: int = ECDF_BUCKET
     )
 
 
-def ks_test(counts: DataFrame, summary: DataFrame, p_threshold: float = P_THRESHOLD) -> DataFrame:
-    s = ecdf_stats(counts, summary).join(F.broadcast(summary), "column_name")
+def _ecdf_single_window(counts: DataFrame, summary: DataFrame) -> DataFrame:
+    num = _with_summary(counts.where(F.col("numeric")), summary).where(F.col("both_sides"))
+    w = Window.partitionBy("column_name").orderBy("num")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gaps = num.select(
+        "column_name",
+        F.abs(F.sum("c_r").over(run) / F.col("n_r") - F.sum("c_c").over(run) / F.col("n_c")).alias("gap"),
+        (F.lead("num").over(w) - F.col("num")).alias("width"),
+    )
+    return gaps.groupBy("column_name").agg(
+        F.max("gap").alias("ks_statistic"),
+        F.sum(F.coalesce(F.col("gap") * F.col("width"), F.lit(0.0))).alias("wasserstein"),
+    )
+
+
+def ks_test(counts: DataFrame, summary: DataFrame, p_threshold: float = P_THRESHOLD,
+            ecdf: DataFrame | None = None) -> DataFrame:
+    """KS statistic and p-value; ``ecdf`` reuses ``ecdf_stats``."""
+    ecdf = ecdf if ecdf is not None else ecdf_stats(counts, summary)
+    s = ecdf.join(F.broadcast(summary), "column_name")
     lam = F.col("ks_statistic") * F.sqrt(F.col("n_r") * F.col("n_c") / (F.col("n_r") + F.col("n_c")))
     p = F.when(F.col("ks_statistic") == 0, F.lit(1.0)).otherwise(stats.ks_p_value(lam))
     return s.select("column_name", F.col("ks_statistic").alias("statistic"), p.alias("p_value")).withColumn(
@@ -170,9 +200,12 @@ def ks_test(counts: DataFrame, summary: DataFrame, p_threshold: float = P_THRESH
     )
 
 
-def wasserstein_test(counts: DataFrame, summary: DataFrame,
-                     threshold: float = DISTANCE_THRESHOLD, std_floor: float = STD_FLOOR) -> DataFrame:
-    s = ecdf_stats(counts, summary).join(F.broadcast(summary), "column_name")
+def wasserstein_test(counts: DataFrame, summary: DataFrame, threshold: float = DISTANCE_THRESHOLD,
+                     std_floor: float = STD_FLOOR, ecdf: DataFrame | None = None) -> DataFrame:
+    """Wasserstein distance and its normalised score; ``ecdf`` reuses
+    ``ecdf_stats``."""
+    ecdf = ecdf if ecdf is not None else ecdf_stats(counts, summary)
+    s = ecdf.join(F.broadcast(summary), "column_name")
     score = F.col("wasserstein") / F.greatest(F.coalesce(F.col("std_r"), F.lit(0.0)), F.lit(std_floor))
     return s.select("column_name", F.col("wasserstein").alias("distance"), score.alias("score")).withColumn(
         "drifted", F.col("score") >= threshold
@@ -242,10 +275,12 @@ def column_drift(counts: DataFrame, summary: DataFrame, reference_rows,
     """
     small = F.lit(reference_rows) <= small_sample if not isinstance(reference_rows, F.Column) \
         else reference_rows <= small_sample
-    ks = ks_test(counts, summary, p_threshold).select("column_name", F.col("p_value").alias("ks"))
+    ecdf = ecdf_stats(counts, summary).persist()
+    ks = ks_test(counts, summary, p_threshold, ecdf).select("column_name", F.col("p_value").alias("ks"))
     z = z_test(counts, summary, p_threshold).select("column_name", F.col("p_value").alias("z"))
     chi = chi_square_test(counts, summary, p_threshold).select("column_name", F.col("p_value").alias("chi"))
-    wd = wasserstein_test(counts, summary, distance_threshold).select("column_name", F.col("score").alias("wd"))
+    wd = wasserstein_test(counts, summary, distance_threshold, ecdf=ecdf).select(
+        "column_name", F.col("score").alias("wd"))
     js = jensen_shannon_test(counts, summary, distance_threshold).select(
         "column_name", F.col("distance").alias("js"))
     s = summary
