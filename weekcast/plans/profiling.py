@@ -89,15 +89,17 @@ def records_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top five categories and top ten cities by in-range lines."""
+    """Top five categories and top ten cities by in-range lines, ranked
+    by rows descending, ties by value. Each list is a bounded top-k, so
+    ranking its few rows needs no shuffle of the lines."""
+    from pyspark.sql import Window
+
     lines = weekly.enriched_lines(spark, data_dir).select(agg.CATEGORY, agg.CITY).persist()
     parts = []
     for kind, col, n in (("category", agg.CATEGORY, weekly.N_CATEGORIES), ("city", agg.CITY, 10)):
-        top = weekly.top_values(lines, col, n)
-        parts.append(prof.top_values(
-            top.select(F.lit(kind).alias("column_name"), F.col(col).alias("value"),
-                       F.col("rows").alias("count"), F.lit(None).cast("double").alias("share")), n
-        ).select(F.col("column_name").alias("kind"), "rank", "value", F.col("count").alias("rows")))
+        top = weekly.top_values(lines, col, n).select(F.lit(kind).alias("kind"), F.col(col).alias("value"), "rows")
+        rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("rows"), F.asc("value")))
+        parts.append(top.select("kind", rank.cast("int").alias("rank"), "value", "rows"))
     return parts[0].unionByName(parts[1])
 
 
