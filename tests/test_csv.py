@@ -43,3 +43,18 @@ def test_missing_declared_column_fails(spark, tmp_path):
     p = write(tmp_path / "p.csv", "product_id,product_weight_g\np1,10\n")
     with pytest.raises(ValueError):
         csv_io.read_csv_table(spark, p, csv_io.RAW_SCHEMAS["products"])
+
+
+def test_csv_sink_round_trip(spark, tmp_path):
+    import datetime as dt
+
+    # made-up orders, one with a status of blanks around it and one without
+    rows = [("o1", "c1", " delivered ", dt.datetime(2017, 10, 2, 10, 56, 33)), ("o2", "c2", None, dt.datetime(2018, 1, 1))]
+    df = spark.createDataFrame(rows, "order_id string, customer_id string, order_status string, "
+                                     "order_purchase_timestamp timestamp_ntz")
+    path = str(tmp_path / "orders_csv")
+    csv_io.write_csv(df, path)
+    back = csv_io.read_csv_table(spark, path, csv_io.RAW_SCHEMAS["orders"])
+    assert sorted(back.collect()) == sorted(df.collect())
+    with pytest.raises(Exception):
+        csv_io.write_csv(df, path)

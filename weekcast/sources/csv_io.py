@@ -79,3 +79,11 @@ def ingest_csv_tables(spark: SparkSession, csv_paths: dict, out_dir: str) -> Dat
     for p in profiles[1:]:
         out = out.unionByName(p)
     return out
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as header CSV to a new folder (an existing folder is
+    an error). NULL is written as an empty field and text as is, so
+    ``read_csv_table`` with the same declared columns reads it back."""
+    (df.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
