@@ -58,3 +58,16 @@ def test_trials_are_seeded_and_in_range():
     a, b = mdl.draw_trials(15, 42), mdl.draw_trials(15, 42)
     assert a == b and len(a) == 15
     assert all(1 <= d <= 20 and 10 <= i <= 50 and 1 <= m <= 4 for d, i, m in a)
+
+
+def test_trial_scores_equal_full_pipeline_predictions(spark, planted):
+    from weekcast.plans import modelling
+
+    frame = planted.withColumnRenamed("cat", "product_category_name").withColumn(
+        "subset", F.when(F.col("x") < 5, "train").otherwise("validation"))
+    models, roles, pairs = modelling.trial_scores(spark, frame, [(2, 10, 1), (3, 12, 2)], 2)
+    val = frame.where((F.col("subset") == "validation") & F.col("target_1_semana").isNotNull())
+    for i, model in enumerate(models, start=1):
+        full = sorted(round(r.prediction) for r in mdl.predict(model, val, []).collect())
+        got = sorted(r.forecast for r in pairs.where(F.col("trial") == i).collect())
+        assert got == [float(v) for v in full]

@@ -8,7 +8,9 @@ always in the future of the rows a model learned from.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,10 +116,14 @@ def trial_scores(spark: SparkSession, frame: DataFrame, trials, parallelism: int
     roles = mdl.FeatureRoles.of(train)
     parallelism = parallelism or min(len(trials), max(1, spark.sparkContext.defaultParallelism))
     models = mdl.fit_trials(train, LABEL, trials, roles, parallelism)
+    # The trials share one fitted encoder: encode the validation rows
+    # once and apply only each trial's tree ensemble to the vectors.
+    encoder = PipelineModel(stages=models[0].stages[:-1])
     val = mdl.labelled(spl.validation_rows(frame), LABEL)
+    encoded = encoder.transform(val).select(mdl.FEATURES, CATEGORY, LABEL).persist()
     scored = None
     for i, model in enumerate(models, start=1):
-        s = mdl.predict(model, val, [CATEGORY, LABEL]).select(
+        s = model.stages[-1].transform(encoded).select(
             F.lit(i).alias("trial"), CATEGORY,
             mdl.round_half_even(F.col(mdl.PREDICTION)).alias("forecast"),
             F.when(F.col(LABEL) == 0, F.lit(0.1)).otherwise(F.col(LABEL)).alias("actual"),
@@ -136,11 +142,10 @@ def run_search(spark: SparkSession, data_dir: str, n_trials: int = 15, seed: int
     trials = mdl.draw_trials(n_trials, seed)
     models, roles, pairs = trial_scores(spark, frame, trials, parallelism)
     root = work_dir(spark, "tuning", fresh=True)
-    paths = []
-    for i, model in enumerate(models, start=1):
-        path = f"{root}/trial_{i}"
-        mdl.save_model(spark, model, roles, path)
-        paths.append(path)
+    paths = [f"{root}/trial_{i}" for i in range(1, len(models) + 1)]
+    slots = parallelism or min(len(models), max(1, spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=slots) as pool:
+        list(pool.map(lambda mp: mdl.save_model(spark, mp[0], roles, mp[1]), zip(models, paths)))
     settings = spark.createDataFrame(
         [(i, d, it, ml, paths[i - 1]) for i, (d, it, ml) in enumerate(trials, start=1)],
         TRIAL_SCHEMA + ", model_uri string",
