@@ -122,10 +122,14 @@ def first_purchase_flag(df: DataFrame, keys=NEW_CLIENT_KEYS,
                         row_key=("order_id", "product_id"), name: str = "flag_new_client") -> DataFrame:
     """1 on the first row of each ``keys`` group by ``order``, else 0.
 
-    Rows with a NULL key get 0. Computed as a grouped minimum (partial
-    aggregation, safe for a hot group) joined back on the row key, so the
-    wide row table is not re-sorted by the group keys.
+    Rows with a NULL key get 0. The first row of each group is found with
+    a grouped minimum (partial aggregation, safe for a hot group). The
+    first rows are then gathered per order (the few products of one
+    order that start a group) and joined back on the order id alone, so
+    order lines that are already partitioned by order id are not
+    shuffled again; only the small table of first rows moves.
     """
+    order_key, member = row_key
     not_null = None
     for k in keys:
         not_null = F.col(k).isNotNull() if not_null is None else not_null & F.col(k).isNotNull()
@@ -133,14 +137,14 @@ def first_purchase_flag(df: DataFrame, keys=NEW_CLIENT_KEYS,
         df.where(not_null)
         .groupBy(*keys)
         .agg(F.min(F.struct(*order)).alias("_first"))
-        .select(*[F.col(f"_first.{c}").alias(f"_f_{c}") for c in row_key])
-        .withColumn("_is_first", F.lit(1))
+        .groupBy(F.col(f"_first.{order_key}").alias("_f_key"))
+        .agg(F.collect_set(F.col(f"_first.{member}")).alias("_f_members"))
     )
-    cond = [F.col(c) == F.col(f"_f_{c}") for c in row_key]
-    joined = df.join(firsts, cond, "left")
+    joined = df.join(firsts, F.col(order_key) == F.col("_f_key"), "left")
+    first = F.coalesce(F.array_contains(F.col("_f_members"), F.col(member)), F.lit(False))
     return joined.select(
         *[F.col(c) for c in df.columns],
-        F.coalesce(F.col("_is_first"), F.lit(0)).cast("int").alias(name),
+        F.when(first, 1).otherwise(0).cast("int").alias(name),
     )
 
 
