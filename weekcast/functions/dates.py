@@ -40,11 +40,6 @@ def weekday_name(day) -> Column:
     return F.date_format(_col(day), "EEEE")
 
 
-def shift_days(day, days: int) -> Column:
-    """Add (or with a negative count, subtract) whole days."""
-    return F.date_add(_col(day), days)
-
-
 def next_month(month: str) -> str:
     """``YYYY-MM`` of the month after ``month``."""
     y, m = (int(x) for x in month.split("-")[:2])

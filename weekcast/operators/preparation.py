@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from weekcast.functions import dates
 
-ROLLUP_COLUMNS = ["order_id", "product_id", "sales_amount", "sales_value", "freight"]
-
 STAR_COLUMNS = [
     "order_id", "customer_id", "order_status", "order_purchase_timestamp",
     "product_id", "sales_amount", "sales_value", "freight",

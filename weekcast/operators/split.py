@@ -19,7 +19,7 @@ TRAIN = "train"
 VALIDATION = "validation"
 
 
-def _date(d):
+def as_date(d):
     return d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d))
 
 
@@ -29,7 +29,7 @@ def gap_days(horizon: int = 1) -> int:
 
 def subset_column(split_date, horizon: int = 1, date_col: str = WEEK):
     """'train', 'validation', or NULL for the gap between them."""
-    split = _date(split_date)
+    split = as_date(split_date)
     first_val = split + _dt.timedelta(days=gap_days(horizon))
     d = F.col(date_col)
     return F.when(d < F.lit(split), TRAIN).when(d >= F.lit(first_val), VALIDATION)
@@ -58,7 +58,7 @@ def write_snapshot(split: DataFrame, path: str, split_date) -> None:
     """
     from weekcast.session import parquet_exists
 
-    d = _date(split_date)
+    d = as_date(split_date)
     if parquet_exists(split.sparkSession, path):
         existing = split.sparkSession.read.parquet(path).where(F.col("split_date") == F.lit(d)).limit(1)
         if existing.count():
@@ -75,7 +75,7 @@ def read_snapshot_pair(spark: SparkSession, path: str, current_date, days: int =
                        subset: str = VALIDATION) -> DataFrame:
     """Validation rows of ``current_date`` (side 'current') and of
     ``days`` earlier (side 'reference'), reading only those partitions."""
-    cur = _date(current_date)
+    cur = as_date(current_date)
     ref = cur - _dt.timedelta(days=days)
     snap = spark.read.parquet(path).where(
         F.col("split_date").isin(ref, cur) & (F.col("subset") == subset)

@@ -195,7 +195,7 @@ def log_runs(spark: SparkSession, settings: DataFrame, pairs: DataFrame,
     rows = (
         metrics.join(settings, "trial").join(F.broadcast(run_ids), "trial")
         .select(
-            "run_id", F.lit(spl._date(split_date)).alias("split_date"), "trial", "depth",
+            "run_id", F.lit(spl.as_date(split_date)).alias("split_date"), "trial", "depth",
             "iterations", "min_data_in_leaf", "scope", F.col("m.metric").alias("metric"),
             F.col("m.value").cast("double").alias("value"),
         )

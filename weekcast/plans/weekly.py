@@ -136,7 +136,7 @@ def training_set(spark: SparkSession, data_dir: str, split_date=DEFAULT_SPLIT,
     snapshot_dir = snapshot_dir or work_dir(spark, "snapshots", fresh=True)
     frame = training_frame(spark, data_dir, split_date, horizon)
     spl.write_snapshot(frame, snapshot_dir, split_date)
-    return spark.read.parquet(snapshot_dir).where(F.col("split_date") == F.lit(spl._date(split_date)))
+    return spark.read.parquet(snapshot_dir).where(F.col("split_date") == F.lit(spl.as_date(split_date)))
 
 
 def multi_horizon_targets(spark: SparkSession, data_dir: str, split_date=DEFAULT_SPLIT,

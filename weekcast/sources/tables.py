@@ -13,7 +13,6 @@ serves the duplicate removal (a hash aggregate), the roll-up per
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ORDERS = "shop_orders"
 ORDER_LINES = "order_lines"
@@ -79,15 +78,3 @@ def raw_tables(spark: SparkSession, data_dir: str) -> dict:
         "products": products(spark, data_dir),
         "customers": customers(spark, data_dir),
     }
-
-
-def distinct_on_all(df: DataFrame) -> DataFrame:
-    """Drop rows repeated in every column."""
-    return df.dropDuplicates()
-
-
-def non_null(df: DataFrame, *cols: str) -> DataFrame:
-    cond = None
-    for c in cols:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return df.where(cond) if cond is not None else df

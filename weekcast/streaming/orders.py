@@ -13,7 +13,6 @@ arbitrarily late, so no watermark bounds the deduplication state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weekcast.functions import dates
