@@ -212,32 +212,45 @@ def wasserstein_test(counts: DataFrame, summary: DataFrame, threshold: float = D
     )
 
 
-def chi_square_test(counts: DataFrame, summary: DataFrame, p_threshold: float = P_THRESHOLD) -> DataFrame:
-    """Current counts against reference shares scaled to the current
-    total; a value unseen in the reference makes the statistic NULL and
-    the p-value 0."""
+def categorical_stats(counts: DataFrame, summary: DataFrame) -> DataFrame:
+    """One row per categorical column with values on both sides, with
+    the sums the chi-square, z and Jensen-Shannon tests need, so the
+    three tests share one pass over the value counts."""
     cat = _with_summary(counts, summary).where(F.col("categorical") & F.col("both_sides"))
-    expected = F.col("c_r") / F.col("n_r") * F.col("n_c")
-    s = cat.groupBy("column_name").agg(
+    p = F.col("c_r") / F.col("n_r")
+    q = F.col("c_c") / F.col("n_c")
+    m = (p + q) / 2
+    expected = p * F.col("n_c")
+    return cat.groupBy("column_name").agg(
         F.max((F.col("c_r") == 0) & (F.col("c_c") > 0)).alias("unseen"),
-        F.sum(F.when(F.col("c_r") > 0, F.pow(F.col("c_c") - expected, 2) / expected)).alias("stat"),
+        F.sum(F.when(F.col("c_r") > 0, F.pow(F.col("c_c") - expected, 2) / expected)).alias("chi_stat"),
         F.count(F.lit(1)).alias("k"),
+        F.sum(F.when(p > 0, p * F.log(p / m)).otherwise(F.lit(0.0))).alias("kl_p"),
+        F.sum(F.when(q > 0, q * F.log(q / m)).otherwise(F.lit(0.0))).alias("kl_q"),
+        F.min_by(F.struct("c_r", "c_c"), F.struct("num", "str")).alias("v"),
+        F.first("n_r").alias("n"), F.first("n_c").alias("m"),
     )
-    stat = F.when(~F.col("unseen"), F.col("stat"))
+
+
+def chi_square_test(counts: DataFrame, summary: DataFrame, p_threshold: float = P_THRESHOLD,
+                    cat_stats: DataFrame | None = None) -> DataFrame:
+    """Current counts against reference shares scaled to the current
+    total; a value unseen in the reference makes the statistic NULL and
+    the p-value 0."""
+    s = cat_stats if cat_stats is not None else categorical_stats(counts, summary)
+    stat = F.when(~F.col("unseen"), F.col("chi_stat"))
     p = (F.when(F.col("unseen"), F.lit(0.0)).when(F.col("k") <= 1, F.lit(1.0))
-         .otherwise(stats.chi2_p_value(F.col("stat"), (F.col("k") - 1).cast("double"))))
+         .otherwise(stats.chi2_p_value(F.col("chi_stat"), (F.col("k") - 1).cast("double"))))
     return s.select("column_name", stat.alias("statistic"), p.alias("p_value")).withColumn(
         "drifted", F.col("p_value") < p_threshold
     )
 
 
-def z_test(counts: DataFrame, summary: DataFrame, p_threshold: float = P_THRESHOLD) -> DataFrame:
-    """Pooled two-proportion z-test for columns with at most two values."""
-    two = _with_summary(counts, summary).where((F.col("d_all") <= 2) & F.col("both_sides"))
-    s = two.groupBy("column_name").agg(
-        F.min_by(F.struct("c_r", "c_c"), F.struct("num", "str")).alias("v"),
-        F.first("n_r").alias("n"), F.first("n_c").alias("m"),
-    )
+def z_test(counts: DataFrame, summary: DataFrame, p_threshold: float = P_THRESHOLD,
+           cat_stats: DataFrame | None = None) -> DataFrame:
+    """Pooled two-proportion z-test for columns with at most two values
+    over both sides (such columns are always categorical)."""
+    s = (cat_stats if cat_stats is not None else categorical_stats(counts, summary)).where(F.col("k") <= 2)
     p1 = F.col("v.c_r") / F.col("n")
     p2 = F.col("v.c_c") / F.col("m")
     pooled = (F.col("n") * p1 + F.col("m") * p2) / (F.col("n") + F.col("m"))
@@ -249,16 +262,9 @@ def z_test(counts: DataFrame, summary: DataFrame, p_threshold: float = P_THRESHO
     )
 
 
-def jensen_shannon_test(counts: DataFrame, summary: DataFrame,
-                        threshold: float = DISTANCE_THRESHOLD) -> DataFrame:
-    cat = _with_summary(counts, summary).where(F.col("categorical") & F.col("both_sides"))
-    p = F.col("c_r") / F.col("n_r")
-    q = F.col("c_c") / F.col("n_c")
-    m = (p + q) / 2
-    s = cat.groupBy("column_name").agg(
-        F.sum(F.when(p > 0, p * F.log(p / m)).otherwise(F.lit(0.0))).alias("kl_p"),
-        F.sum(F.when(q > 0, q * F.log(q / m)).otherwise(F.lit(0.0))).alias("kl_q"),
-    )
+def jensen_shannon_test(counts: DataFrame, summary: DataFrame, threshold: float = DISTANCE_THRESHOLD,
+                        cat_stats: DataFrame | None = None) -> DataFrame:
+    s = cat_stats if cat_stats is not None else categorical_stats(counts, summary)
     dist = F.sqrt(F.greatest(F.lit(0.0), 0.5 * F.col("kl_p") + 0.5 * F.col("kl_q")))
     return s.select("column_name", dist.alias("distance")).withColumn("drifted", F.col("distance") >= threshold)
 
@@ -277,11 +283,13 @@ def column_drift(counts: DataFrame, summary: DataFrame, reference_rows,
         else reference_rows <= small_sample
     ecdf = ecdf_stats(counts, summary).persist()
     ks = ks_test(counts, summary, p_threshold, ecdf).select("column_name", F.col("p_value").alias("ks"))
-    z = z_test(counts, summary, p_threshold).select("column_name", F.col("p_value").alias("z"))
-    chi = chi_square_test(counts, summary, p_threshold).select("column_name", F.col("p_value").alias("chi"))
+    cat_stats = categorical_stats(counts, summary).persist()
+    z = z_test(counts, summary, p_threshold, cat_stats).select("column_name", F.col("p_value").alias("z"))
+    chi = chi_square_test(counts, summary, p_threshold, cat_stats).select(
+        "column_name", F.col("p_value").alias("chi"))
     wd = wasserstein_test(counts, summary, distance_threshold, ecdf=ecdf).select(
         "column_name", F.col("score").alias("wd"))
-    js = jensen_shannon_test(counts, summary, distance_threshold).select(
+    js = jensen_shannon_test(counts, summary, distance_threshold, cat_stats).select(
         "column_name", F.col("distance").alias("js"))
     s = summary
     for t in (ks, z, chi, wd, js):
