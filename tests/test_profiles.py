@@ -67,3 +67,21 @@ def test_snapshot_pair_sides_start_at_their_validation_weeks(spark, small_dir):
     first = {"reference": dt.date(2018, 5, 15), "current": dt.date(2018, 5, 22)}
     for r in pair.groupBy("side").agg(F.min(agg.WEEK).alias("lo")).collect():
         assert r.lo >= first[r.side]
+
+
+def test_holiday_calendar_covers_the_order_years(spark, small_dir):
+    cal = profiling.holiday_calendar(spark, small_dir)
+    years = spark.read.parquet(f"{small_dir}/shop_orders.parquet").select(
+        F.year("order_purchase_timestamp").alias("y")).agg(F.min("y"), F.max("y")).first()
+    expected_years = set(range(years[0], years[1] + 1))
+    got = cal.collect()
+    assert {r.year for r in got} == expected_years
+    assert len(got) == 9 * len(expected_years)
+    assert all(r.holiday_date.year == r.year for r in got)
+
+
+def test_model_uses_every_model_column(spark, small_dir):
+    from weekcast.plans import modelling
+
+    r = modelling.gbt_train(spark, small_dir).first()
+    assert (r.feature_count, r.seed) == (153, 56) and r.train_rows > 0
