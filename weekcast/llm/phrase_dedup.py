@@ -36,10 +36,11 @@ from weekcast.llm.words import inside, mix, slices, window_hashes, word_hashes
 
 WINDOW = 20
 PHRASE = 5
-GROUP_CHARS = 24_000_000  # characters of text behind one group of hashes or documents
+GROUP_CHARS = 12_000_000  # characters of text behind one group of hashes or documents
 
 _PHRASES = "bucket int, phrases binary, shards binary, twice binary"
-_WINDOWS = "bucket int, high binary, low binary, docs binary, starts binary"
+_WINDOWS = "bucket int, shard int, high binary, low binary, docs binary, starts binary"
+LETTERS = 4  # characters that stand for a word; few distinct ones keep the automaton's branches short
 
 
 def _pack(array: np.ndarray, dtype) -> bytes:
@@ -113,7 +114,7 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 _PHRASE_ROWS = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("phrases", "shards", "twice"))])
 _SHARD_ROWS = pa.schema([("shard", pa.int32()), ("phrases", pa.binary())])
-_WINDOW_ROWS = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("high", "low", "docs", "starts"))])
+_WINDOW_ROWS = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), *((c, pa.binary()) for c in ("high", "low", "docs", "starts"))])
 _LATER_ROWS = pa.schema([("shard", pa.int32()), ("docs", pa.binary()), ("starts", pa.binary())])
 _KEPT_ROWS = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
 
@@ -151,11 +152,10 @@ def _confirm(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_batch(rows, _SHARD_ROWS)], _SHARD_ROWS)
 
 
-def _symbols(words: np.ndarray) -> str:
-    """One character for each word; equal words have equal characters."""
-    codes = (words >> np.uint64(44)).astype("<u4")  # 20 bits
-    codes += np.where(codes >= 0xD800, 0x800, 0).astype("<u4")  # past the code points that aren't characters
-    return codes.tobytes().decode("utf-32-le")
+def _spelled(words: np.ndarray) -> str:
+    """``LETTERS`` characters for each word; equal words are spelled alike."""
+    codes = (words[:, None] >> (np.uint64(44) + np.arange(LETTERS, dtype=np.uint64) * np.uint64(5))) & np.uint64(31)
+    return (codes.astype(np.uint8) + np.uint8(64)).tobytes().decode("ascii")
 
 
 def _locate(groups: int, window: int):
@@ -168,11 +168,15 @@ def _locate(groups: int, window: int):
             places = places[known[at] == phrases] if len(phrases) else places
             if not len(places):
                 continue
-            text, automaton = _symbols(words), ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+            text, automaton = _spelled(words), ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
             for p in places.tolist():
-                automaton.add_word(text[p:p + PHRASE])
+                automaton.add_word(text[p * LETTERS:(p + PHRASE) * LETTERS])
             automaton.make_automaton()
-            ends = np.fromiter((end for end, _ in automaton.iter(text)), np.int64)
+            # a document that proposes no recurring phrase has no repeated window
+            stream = np.unique(np.searchsorted(offsets, places, "right") - 1)
+            begins = [(int(offsets[i]) * LETTERS, int(offsets[i + 1]) * LETTERS) for i in stream]
+            ends = np.fromiter((a + end for a, b in begins for end, _ in automaton.iter(text[a:b])), np.int64)
+            ends = ends[ends % LETTERS == LETTERS - 1] // LETTERS
             n = len(words) - window + 1
             near = np.zeros(n + 1, np.int32)  # windows that hold the located phrase
             np.add.at(near, np.clip(ends - window + 1, 0, n), 1)
@@ -180,8 +184,8 @@ def _locate(groups: int, window: int):
             starts = np.flatnonzero((np.cumsum(near[:-1]) > 0) & inside(offsets, window, n))
             high, low = window_hashes(words, window)[starts], window_hashes(mix(words), window)[starts]
             doc = np.searchsorted(offsets, starts, "right") - 1
-            ids, starts = part.column("doc_id").to_numpy()[doc], starts - offsets[doc]
-            rows += _by_bucket(high, groups, (high, "<u8"), (low, "<u8"), (ids, "<i8"), (starts, "<i4"))
+            ids, starts, shard = part.column("doc_id").to_numpy()[doc], starts - offsets[doc], part.column("shard")[0].as_py()
+            rows += [(b, shard, *packed) for b, *packed in _by_bucket(high, groups, (high, "<u8"), (low, "<u8"), (ids, "<i8"), (starts, "<i4"))]
         return pa.Table.from_batches([_batch(rows, _WINDOW_ROWS)], _WINDOW_ROWS)
     return run
 
@@ -194,27 +198,16 @@ def _later(high: np.ndarray, low: np.ndarray, docs: np.ndarray, starts: np.ndarr
     return order, (docs[order] != docs[first]) | (starts[order] != starts[first])
 
 
-def _settle(shards: int):
-    def run(table: pa.Table) -> pa.Table:
-        """The windows of one bucket that also start earlier, for each shard of documents."""
-        high, low, docs, starts = (_unpack(table.column(c), k) for c, k in (("high", "<u8"), ("low", "<u8"), ("docs", "<i8"), ("starts", "<i4")))
-        order, later = _later(high, low, docs, starts)
-        docs, starts = docs[order][later], starts[order][later]
-        rows = [*_by_bucket(_shard_key(docs), shards, (docs, "<i8"), (starts, "<i4"))]
-        return pa.Table.from_batches([_batch(rows, _LATER_ROWS)], _LATER_ROWS)
-    return run
-
-
-def _shard_key(ids: np.ndarray) -> np.ndarray:
-    return mix(ids.astype(np.int64).view(np.uint64))
-
-
-def _shard(shards: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = (_shard_key(batch.column("doc_id").to_numpy()) >> np.uint64(20)) % np.uint64(shards)
-            yield batch.append_column("shard", pa.array(own.astype(np.int32)))
-    return run
+def _settle(table: pa.Table) -> pa.Table:
+    """The windows of one bucket that also start earlier, for each shard of documents."""
+    high, low, docs, starts = (_unpack(table.column(c), k) for c, k in (("high", "<u8"), ("low", "<u8"), ("docs", "<i8"), ("starts", "<i4")))
+    shards = np.repeat(table.column("shard").to_numpy(), [len(x) // 8 for x in table.column("docs").to_pylist()])
+    order, later = _later(high, low, docs, starts)
+    own = order[later]
+    own = own[np.argsort(shards[own], kind="stable")]
+    cuts = _starts(shards[own]) if len(own) else []
+    rows = [(int(shards[own[a]]), _pack(docs[own[a:b]], "<i8"), _pack(starts[own[a:b]], "<i4")) for a, b in zip(cuts, [*cuts[1:], len(own)], strict=True)]
+    return pa.Table.from_batches([_batch(rows, _LATER_ROWS)], _LATER_ROWS)
 
 
 def _remove(window: int):
@@ -251,9 +244,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, group_chars:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = math.ceil(chars / group_chars) or 1
-    sharded = docs.mapInArrow(_shard(groups), "doc_id long, text string, shard int")
+    sharded = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
     shards = sharded.groupBy("shard")
     recurring = sharded.mapInArrow(_propose(groups, window), _PHRASES).groupBy("bucket").applyInArrow(_confirm, "shard int, phrases binary")
     windows = shards.cogroup(recurring.groupBy("shard")).applyInArrow(_locate(groups, window), _WINDOWS)
-    later = windows.groupBy("bucket").applyInArrow(_settle(groups), "shard int, docs binary, starts binary")
+    later = windows.groupBy("bucket").applyInArrow(_settle, "shard int, docs binary, starts binary")
     return shards.cogroup(later.groupBy("shard")).applyInArrow(_remove(window), "doc_id long, n_words long, n_removed long, text string")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE = 1 << 20  # bytes of text hashed at once
-SLICE = 8 << 20  # bytes of text that one step of a task holds in numpy form
+SLICE = 4 << 20  # bytes of text that one step of a task holds in numpy form
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
