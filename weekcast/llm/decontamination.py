@@ -22,123 +22,103 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.words import mix, slices, window_hashes
+from weekcast.llm.words import inside, only_words, placed_words, slices, window_hashes, word_hashes
 
 WINDOW = 5
 COVERED = 0.8  # part of an item's words that must be found
 LEAST_WORDS = 8  # shorter items are too common as phrases
 BLOCK_ITEMS = 20_000  # benchmark items that a task holds at once
-PIECE = 1 << 20  # characters of text that are cut into words at once
 
 # Units of measurement that figures carry.
 UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "miles", "mile", "mg", "g", "kg", "grams", "pounds", "ml", "l", "liters", "litres", "seconds", "minutes", "hours", "days", "weeks", "months", "years", "dollars", "euros", "cents", "percent", "degrees"]
 
-NUMBER, NAME, UNIT = 1, 2, 3  # template ids of the slots
-_TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[^\W\d_]+|[.!?:\n]")
+NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))  # template values of the slots; other words have their hash
+_WORD = re.compile(rb"[^\x09-\x0d ]+")
+_ENDS = np.zeros(256, bool)
+_ENDS[list(b".!?:\n")] = True  # a word after one of these starts a sentence, so its capital makes no name
+_DIGITS = np.zeros(256, bool)
+_DIGITS[48:58] = True
+_UNIT_HASHES = np.sort(word_hashes([x.encode() for x in UNITS])[0])
 _FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("n_words", pa.int32()), ("n_found", pa.int32()), ("changed", pa.bool_())])
-_UNITS = frozenset(UNITS)
-
-
-class _Ids(dict):
-    """Template id of a token: of its word, of a number or unit, 0 for words no item has, -1 for the end of a sentence."""
-
-    def __init__(self, words: dict[str, int]):
-        self.words = words
-
-    def __missing__(self, token: str) -> int:
-        if token[0].isdigit():
-            found = NUMBER
-        elif not token[0].isalpha():
-            found = -1
-        else:
-            lower = token.lower()
-            found = UNIT if lower in _UNITS else self.words.get(lower, 0)
-            if token[0].isupper() and not token.isupper():
-                found = -2 - found  # a name, unless a sentence starts here
-        if len(self) > 1_000_000:
-            self.clear()
-        self[token] = found
-        return found
-
-
-def template(text: str, ids: _Ids) -> tuple[np.ndarray, list[str], np.ndarray]:
-    """Template ids of a text, its words and each word's place among them."""
-    tokens = _TOKEN.findall(text)
-    raw = np.fromiter(map(ids.__getitem__, tokens), np.int64, len(tokens))
-    starts = np.concatenate([[True], raw[:-1] == -1]) if len(raw) else np.empty(0, bool)
-    raw = np.where(raw <= -2, np.where(starts, -2 - raw, NAME), raw)
-    places = np.flatnonzero(raw != -1)
-    return raw[places], tokens, places
-
 
-def _windows(ids: np.ndarray) -> np.ndarray:
-    return window_hashes(mix(ids.astype(np.uint64)), WINDOW)
 
-
-def _filling(token: str) -> str:
-    return token.lower()
+class Templates:
+    """Template values of all words of some texts, with what fills the slots."""
+
+    def __init__(self, texts: list[str]):
+        whole = [(t or "").encode("utf-8", "replace") for t in texts]
+        lower = [(t or "").lower().encode("utf-8", "replace") for t in texts]
+        lower = [x if len(x) == len(y) else y.lower() for x, y in zip(lower, whole, strict=True)]  # bytes must stay in place
+        lower = [only_words(x) for x in lower]
+        values, self.offsets, self.places = placed_words(lower)
+        self.joined = b"\n".join(lower)
+        raw, low = (np.frombuffer(b"\n".join(x) + b"\n\n\n\n", np.uint8) for x in (whole, lower))
+        at, first = self.places, raw[self.places]
+        changed = lambda k: (raw[at + k] != low[at + k]) & (low[at + k] != 32)
+        wide = first >= 0xC0  # letters of two bytes
+        capital = np.where(wide, changed(1), changed(0)) & ~np.where(wide, changed(2) | changed(3), changed(1))
+        ends = np.cumsum(_ENDS[raw], dtype=np.int32)[at]
+        starts = np.concatenate([[True], ends[1:] != ends[:-1]]) if len(at) else np.empty(0, bool)
+        nearest = np.minimum(np.searchsorted(_UNIT_HASHES, values), len(_UNIT_HASHES) - 1)
+        unit = _UNIT_HASHES[nearest] == values
+        self.values = np.where(_DIGITS[first], NUMBER, np.where(capital & ~starts, NAME, np.where(unit, UNIT, values)))
+        n = max(0, len(values) - WINDOW + 1)
+        self.windows = window_hashes(self.values, WINDOW)
+        # slots alone say nothing about a question
+        worded = np.concatenate([[0], np.cumsum(self.values > UNIT)])
+        self.usable = inside(self.offsets, WINDOW, n) & ((worded[WINDOW:] - worded[:-WINDOW])[:n] * 2 > WINDOW)
+
+    def filling(self, word: int) -> bytes:
+        return _WORD.match(self.joined, int(self.places[word]))[0]
 
 
 class Items:
     """Hash table of one block of benchmark items."""
 
     def __init__(self, rows: list[tuple[int, str]]):
-        vocabulary = sorted({t.lower() for _, text in rows for t in _TOKEN.findall(text) if t[0].isalpha()} - _UNITS)
-        self.words = {w: i + 4 for i, w in enumerate(vocabulary)}
-        ids, self.items = _Ids(self.words), []
-        hashes, owners, places = [], [], []
-        for item_id, text in rows:
-            own, tokens, at = template(text, ids)
-            if len(own) < LEAST_WORDS:
-                continue
-            found = _windows(own)
-            # slots alone say nothing about the question
-            worded = np.convolve(own > UNIT, np.ones(WINDOW, int), "valid") * 2 > WINDOW
-            hashes.append(found[worded])
-            owners.append(np.full(worded.sum(), len(self.items)))
-            places.append(np.flatnonzero(worded))
-            self.items.append((item_id, own.tolist(), [_filling(tokens[i]) for i in at.tolist()]))
-        join = lambda parts, kind: np.concatenate(parts) if parts else np.empty(0, kind)
-        order = np.argsort(join(hashes, np.uint64), kind="stable")
-        self.hashes, self.owners, self.places = join(hashes, np.uint64)[order], join(owners, np.int64)[order], join(places, np.int64)[order]
-        # a first look at 16 bits of a hash spares most windows the search
+        self.ids = [item_id for item_id, _ in rows]
+        self.templates = Templates([text for _, text in rows])
+        sizes = np.diff(self.templates.offsets)
+        at = np.flatnonzero(self.templates.usable)
+        at = at[sizes[self.owner(at)] >= LEAST_WORDS]
+        order = np.argsort(self.templates.windows[at], kind="stable")
+        self.places, self.hashes = at[order], self.templates.windows[at][order]
+        # a first look at some bits of a hash spares most windows the search
         self.seen = np.zeros(1 << 20, bool)
         self.seen[(self.hashes >> np.uint64(44)).astype(np.int64)] = True
 
-    def find(self, text: str, ids: _Ids) -> list[tuple[int, int, int, bool]]:
-        """(item, its words, words found, whether slots differ) of every item in the text."""
-        own, tokens, at = template(text, ids)
-        windows = _windows(own)
-        maybe = np.flatnonzero(self.seen[(windows >> np.uint64(44)).astype(np.int64)])
-        first = np.searchsorted(self.hashes, windows[maybe], "left")
-        number = np.searchsorted(self.hashes, windows[maybe], "right") - first
-        diagonals: dict = defaultdict(set)
-        for place, a, n in zip(maybe[number > 0].tolist(), first[number > 0].tolist(), number[number > 0].tolist(), strict=True):
-            for k in range(a, a + n):
-                diagonals[int(self.owners[k]), place - int(self.places[k])].update(range(int(self.places[k]), int(self.places[k]) + WINDOW))
-        joined: dict = defaultdict(list)  # an inserted or lost word moves an item to the next diagonals
-        for (item, shift), covered in sorted(diagonals.items()):
-            joined[item].append((shift, covered))
-        found = {}
-        for item, parts in joined.items():
-            item_id, kinds, fillings = self.items[item]
-            for i, (start, _) in enumerate(parts):
-                covered, pairs = set(), set()
-                for shift, some in parts[i:]:
-                    if shift - start > len(kinds) // 5:
-                        break
-                    covered |= some
-                    pairs |= {(kinds[p], fillings[p], _filling(tokens[at[p + shift]])) for p in some if kinds[p] <= UNIT}
-                consistent = len({x[:2] for x in pairs}) == len(pairs) == len({(x[0], x[2]) for x in pairs})
-                if consistent and len(covered) >= COVERED * len(kinds) and len(covered) > found.get(item_id, (0, 0, 0))[2]:
-                    found[item_id] = (item_id, len(kinds), len(covered), any(x[1] != x[2] for x in pairs))
-        return list(found.values())
-
-
-def _pieces(text: str, overlap: int) -> Iterator[str]:
-    """A text in pieces that share ``overlap`` characters, so no item is cut in all of them."""
-    for at in range(0, max(1, len(text) - overlap), PIECE):
-        yield text[at:at + PIECE + overlap]
+    def owner(self, words: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.templates.offsets, words, "right") - 1
+
+    def find(self, texts: list[str]) -> list[tuple[int, int, int, int, bool]]:
+        """(text, item id, the item's words, words found, whether slots differ) for every item in the texts."""
+        own = Templates(texts)
+        maybe = np.flatnonzero(self.seen[(own.windows >> np.uint64(44)).astype(np.int64)] & own.usable)
+        first = np.searchsorted(self.hashes, own.windows[maybe], "left")
+        number = np.searchsorted(self.hashes, own.windows[maybe], "right") - first
+        docs = np.searchsorted(own.offsets, maybe, "right") - 1
+        aligned: dict = defaultdict(lambda: defaultdict(set))  # words of an item that a text has, by shift
+        for place, a, n, doc in zip(*(x[number > 0].tolist() for x in (maybe, first, number, docs)), strict=True):
+            places = self.places[a:a + n]
+            for word, item in zip(places.tolist(), self.owner(places).tolist(), strict=True):
+                aligned[doc, item][place - word].update(range(word, word + WINDOW))
+        found = []
+        for (doc, item), shifts in aligned.items():
+            begin, end = (int(x) for x in self.templates.offsets[item:item + 2])
+            best = max((self._covered(own, shifts, shift, end - begin) for shift in shifts), key=lambda x: x[0])
+            if best[0] >= COVERED * (end - begin):
+                found.append((doc, self.ids[item], end - begin, *best))
+        return found
+
+    def _covered(self, own: Templates, shifts: dict, start: int, size: int) -> tuple[int, bool]:
+        """Words found from one shift on, 0 if slots contradict each other; an added word moves the rest to the next shifts."""
+        covered, pairs = set(), set()
+        for shift in range(start, start + size // 5 + 1):
+            if shift in shifts:
+                covered |= shifts[shift]
+                pairs |= {(int(self.templates.values[w]), self.templates.filling(w), own.filling(w + shift)) for w in shifts[shift] if self.templates.values[w] <= UNIT}
+        consistent = len({x[:2] for x in pairs}) == len(pairs) == len({(x[0], x[2]) for x in pairs})
+        return len(covered) * consistent, any(x[1] != x[2] for x in pairs)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -156,18 +136,15 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     context, found, block = docs.sparkSession.sparkContext, [], []
 
     def search(rows: list) -> DataFrame:
-        items, overlap = context.broadcast(Items(rows)), 2 * max((len(t) for _, t in rows), default=0)
+        items = context.broadcast(Items(rows))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids = _Ids(items.value.words)
             for batch in batches:
                 for part in slices(batch):
-                    rows = []
-                    for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                        hits = {x[0]: x for piece in _pieces(text, overlap) for x in items.value.find(piece, ids)}
-                        rows += [(doc_id, *x) for x in hits.values()]
-                    if rows:
-                        yield pa.RecordBatch.from_pydict(dict(zip(_FOUND.names, zip(*rows, strict=True), strict=True)), schema=_FOUND)
+                    ids = part.column("doc_id").to_pylist()
+                    hits = [(ids[i], *x) for i, *x in items.value.find(part.column("text").to_pylist())]
+                    if hits:
+                        yield pa.RecordBatch.from_pydict(dict(zip(_FOUND.names, zip(*hits, strict=True), strict=True)), schema=_FOUND)
 
         return docs.mapInArrow(run, "doc_id long, item_id long, n_words int, n_found int, changed boolean")
 

@@ -33,18 +33,24 @@ def load_pieces(path: str) -> dict[str, float]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     total = math.log(sum(1 / (r + 1) for r in range(len(pieces))))
-    return {piece: -math.log(r + 1) - total for r, piece in enumerate(pieces)}
+    return {piece: -math.log(r + 1) - total for r, piece in enumerate(pieces)}  # all below 0
 
 
-def word_token_counts(words: list[str], pieces: dict[str, float]) -> dict[str, int]:
+def piece_ends(pieces: dict[str, float]) -> dict[str, float | None]:
+    """Scores of the pieces, and None for what only ends a longer piece."""
+    ends: dict = {piece[i:]: None for piece in pieces for i in range(1, len(piece))}
+    return ends | pieces
+
+
+def word_token_counts(words: list[str], ends: dict[str, float | None]) -> dict[str, int]:
     """Tokens in the best segmentation of every word (ties: the fewest tokens).
 
-    A character that no piece covers stands for its UTF-8 bytes.
+    ``ends`` comes from ``piece_ends``. A character that no piece covers
+    stands for its UTF-8 bytes.
     """
-    longest = max(map(len, pieces), default=1)
-    worst = min(pieces.values(), default=0.0) - UNKNOWN
-    found, last = {}, ""
-    best: list[tuple[float, int]] = [(0.0, 0)]  # score and minus the tokens, by length of the beginning
+    worst = min((x for x in ends.values() if x is not None), default=0.0) - UNKNOWN
+    found, last, get = {}, "", ends.get
+    scores, counts = [0.0], [0]  # of the best segmentation, by length of the beginning
     for word in sorted(set(words)):
         path = MARK + word
         shared = 0
@@ -52,18 +58,21 @@ def word_token_counts(words: list[str], pieces: dict[str, float]) -> dict[str, i
             if x != y:
                 break
             shared += 1
-        del best[shared + 1:]
+        del scores[shared + 1:], counts[shared + 1:]
         for end in range(shared + 1, len(path) + 1):
             size = len(path[end - 1].encode("utf-8", "replace"))
-            score, tokens = best[end - 1]
-            top = (score + worst * size, tokens - size)
-            for begin in range(max(0, end - longest), end):
-                weight = pieces.get(path[begin:end])
+            top, tokens = scores[end - 1] + worst * size, counts[end - 1] + size
+            for begin in range(end - 1, -1, -1):
+                weight = get(path[begin:end], 0)
+                if weight == 0:
+                    break  # no piece ends like this, nor with more before it
                 if weight is not None:
-                    score, tokens = best[begin]
-                    top = max(top, (score + weight, tokens - 1))
-            best.append(top)
-        found[word], last = -best[-1][1], path
+                    score = scores[begin] + weight
+                    if score > top or score == top and counts[begin] + 1 < tokens:
+                        top, tokens = score, counts[begin] + 1
+            scores.append(top)
+            counts.append(tokens)
+        found[word], last = counts[-1], path
     return found
 
 
@@ -72,7 +81,7 @@ def count_tokens(text: Column, pieces: dict[str, float]) -> Column:
 
     Words are separated by white space and tokenized one by one.
     """
-    shared = SparkContext.getOrCreate().broadcast(pieces)
+    shared = SparkContext.getOrCreate().broadcast(piece_ends(pieces))
 
     @F.pandas_udf("n_words long, n_tokens long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -13,6 +13,7 @@ text's probability.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -50,8 +51,8 @@ def _unit_counts(words: list[str]) -> dict[str, int]:
     return {unit: min(n, REPEATS) for unit, n in found.items()}
 
 
-def _logit(p):
-    return np.log(p) - np.log1p(-p)
+def _logit(p: float) -> float:
+    return math.log(p / (1 - p))
 
 
 class _Weights(dict):
@@ -60,6 +61,7 @@ class _Weights(dict):
     def __init__(self, counts: dict, base: float, own: dict | None = None, toxic: int = 0):
         """``own``: unit counts to leave out again, of a text that is ``toxic`` or not."""
         self.counts, self.base, self.own, self.toxic = counts, base, own or {}, toxic
+        self.zero = _logit(base)
 
     def __missing__(self, word: str) -> float:
         share = self.base
@@ -71,7 +73,7 @@ class _Weights(dict):
                 share = (toxic + PRIOR * share) / (toxic + clean + PRIOR)
         if len(self) >= MEMO:
             self.clear()
-        odds = float(_logit(share) - _logit(self.base))
+        odds = _logit(share) - self.zero
         self[word] = weight = (odds if abs(odds) > ORDINARY else 0.0) - DRIFT
         return weight
 
@@ -118,9 +120,9 @@ class ToxicityModel:
 
     def evidence(self, found: list, n: int) -> tuple[float, list]:
         """Sum of the significant segments' log rarity, and these segments with their chance counts."""
-        rare = [(a, b, s, self.scale * n * float(np.exp(-self.rate * s))) for a, b, s in found]
+        rare = [(a, b, s, self.scale * n * math.exp(-self.rate * s)) for a, b, s in found]
         rare = [x for x in rare if x[3] < CHANCE]
-        return sum(float(np.log(CHANCE)) - (np.log(self.scale * n) - self.rate * s) for _, _, s, _ in rare), rare
+        return sum(math.log(CHANCE / (self.scale * n)) + self.rate * s for _, _, s, _ in rare), rare
 
     def probability(self, evidence):
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * np.log1p(evidence), -500, 500)))
@@ -173,7 +175,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_S
     total, n_toxic = sum(shares.values()), shares.get(1, 0)
     base = (n_toxic + 0.5) / (total + 1)
     if not 0 < n_toxic < total:
-        return ToxicityModel({}, base, intercept=float(_logit(base)), slope=0.0)
+        return ToxicityModel({}, base, intercept=_logit(base), slope=0.0)
     pick = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for k, n in ((1, toxic_sample), (0, clean_sample))]
     sample = docs.select("doc_id", "text").join(F.broadcast(pick[0].union(pick[1])), "doc_id").dropDuplicates(["text"]).select("text", "toxic").persist()
     units = sample.mapInArrow(_count_units, "unit string, toxic long, clean long").groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic + clean > 1").toPandas()

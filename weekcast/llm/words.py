@@ -33,7 +33,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def normalised(text: str | None) -> bytes:
     """Lower-case letters and digits of ``text``; anything else in ASCII becomes a blank."""
-    return (text or "").lower().encode("utf-8", "replace").translate(_LETTERS)
+    return only_words((text or "").lower().encode("utf-8", "replace"))
+
+
+def only_words(lower: bytes) -> bytes:
+    """A lower-case text with a blank for every ASCII byte but letters and digits."""
+    return lower.translate(_LETTERS)
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -41,6 +46,11 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
     Text ``i`` owns ``hashes[offsets[i]:offsets[i + 1]]``.
     """
+    return placed_words(texts)[:2]
+
+
+def placed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and offsets as in ``word_hashes``, and the words' first bytes in the texts joined by one byte."""
     global _powers
     joined = b"\n".join(texts) + b"\n"
     raw = np.frombuffer(joined, np.uint8)
@@ -66,8 +76,9 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         at, size = at + int(spaces[-1]) + 1, PIECE
     bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)])
     if not hashes:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(first_bytes), bounds)
+        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.empty(0, np.int64)
+    places = np.concatenate(first_bytes)
+    return np.concatenate(hashes), np.searchsorted(places, bounds), places
 
 
 def window_hashes(hashes: np.ndarray, size: int, factor: int = 0xD6E8FEB86659FD93) -> np.ndarray:
