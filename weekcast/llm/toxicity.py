@@ -29,11 +29,12 @@ from weekcast.llm.words import normalised
 
 STEMS = (3, 4, 5, 6, 7)  # letters of the beginnings that words lean on
 PRIOR = 8.0  # words that a prior counts for
+RARE = 4  # units that occur less often say nothing
 REPEATS = 5  # a word counts so often in one text at most
 ORDINARY = 1.0  # log-odds nearer to zero than this are noise
 DRIFT = 0.05  # taken from every word, so that ordinary text scores below zero
 CHANCE = 0.1  # significant passages are expected less often than this in a clean text
-TOXIC_SAMPLE, CLEAN_SAMPLE = 3000, 6000  # labelled texts that the model is fitted on, at most
+TOXIC_SAMPLE, CLEAN_SAMPLE = 2000, 4000  # labelled texts that the model is fitted on, at most
 MEMO = 500_000  # words whose weight a task remembers
 
 
@@ -178,10 +179,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_S
         return ToxicityModel({}, base, intercept=_logit(base), slope=0.0)
     pick = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for k, n in ((1, toxic_sample), (0, clean_sample))]
     sample = docs.select("doc_id", "text").join(F.broadcast(pick[0].union(pick[1])), "doc_id").dropDuplicates(["text"]).select("text", "toxic").persist()
-    units = sample.mapInArrow(_count_units, "unit string, toxic long, clean long").groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic + clean > 1").toPandas()
+    units = sample.mapInArrow(_count_units, "unit string, toxic long, clean long").groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") + F.col("clean") >= RARE).toPandas()
     counts = dict(zip(units["unit"], zip(units["toxic"].tolist(), units["clean"].tolist(), strict=True), strict=True))
     whole = units[units["unit"].str.endswith(" ")]
     model = ToxicityModel(counts, float((whole["toxic"].sum() + 0.5) / (whole["toxic"].sum() + whole["clean"].sum() + 1)))
+    del units, whole
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,6 +200,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_S
 
     rows = sample.mapInArrow(held, "toxic int, n long, scores array<double>").toPandas()
     sample.unpersist()
+    shared.unpersist()
     toxic, n = rows["toxic"].to_numpy(), np.maximum(rows["n"].to_numpy(), 1)
     best = np.array([max(s, default=0.0) for s in rows["scores"]])
     if 0 < toxic.sum() < len(toxic):
