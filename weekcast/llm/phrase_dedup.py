@@ -56,6 +56,12 @@ def _starts(sorted_keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]]))
 
 
+def _runs(sorted_keys: np.ndarray) -> list[tuple[int, int]]:
+    """Begin and end of each run of equal values in a sorted array."""
+    cuts = [*_starts(sorted_keys), len(sorted_keys)] if len(sorted_keys) else []
+    return list(zip(cuts[:-1], cuts[1:], strict=True))
+
+
 def _chosen(phrases: np.ndarray, width: int) -> np.ndarray:
     """Positions of the smallest of every ``width`` consecutive phrases."""
     n = len(phrases) - width + 1
@@ -101,8 +107,7 @@ def _by_bucket(keys: np.ndarray, groups: int, *columns: tuple[np.ndarray, type])
     """Rows (bucket, packed column, ...) of the entries in each bucket of ``keys``."""
     bucket = (keys >> np.uint64(20)) % np.uint64(groups)
     order = np.argsort(bucket, kind="stable")
-    cuts = _starts(bucket[order]) if len(order) else []
-    for a, b in zip(cuts, [*cuts[1:], len(order)], strict=True):
+    for a, b in _runs(bucket[order]):
         own = order[a:b]
         yield (int(bucket[own[0]]), *(_pack(c[own], kind) for c, kind in columns))
 
@@ -147,8 +152,7 @@ def _confirm(table: pa.Table) -> pa.Table:
     recurs = np.repeat((sizes > 1) | (np.maximum.reduceat(twice, begin) > 0), sizes)
     phrases, shards = phrases[recurs], shards[recurs]
     order = np.argsort(shards, kind="stable")
-    cuts = _starts(shards[order]) if len(order) else []
-    rows = [(int(shards[order[a]]), _pack(np.unique(phrases[order[a:b]]), "<u8")) for a, b in zip(cuts, [*cuts[1:], len(order)], strict=True)]
+    rows = [(int(shards[order[a]]), _pack(np.unique(phrases[order[a:b]]), "<u8")) for a, b in _runs(shards[order])]
     return pa.Table.from_batches([_batch(rows, _SHARD_ROWS)], _SHARD_ROWS)
 
 
@@ -205,8 +209,7 @@ def _settle(table: pa.Table) -> pa.Table:
     order, later = _later(high, low, docs, starts)
     own = order[later]
     own = own[np.argsort(shards[own], kind="stable")]
-    cuts = _starts(shards[own]) if len(own) else []
-    rows = [(int(shards[own[a]]), _pack(docs[own[a:b]], "<i8"), _pack(starts[own[a:b]], "<i4")) for a, b in zip(cuts, [*cuts[1:], len(own)], strict=True)]
+    rows = [(int(shards[own[a]]), _pack(docs[own[a:b]], "<i8"), _pack(starts[own[a:b]], "<i4")) for a, b in _runs(shards[own])]
     return pa.Table.from_batches([_batch(rows, _LATER_ROWS)], _LATER_ROWS)
 
 
