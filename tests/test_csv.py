@@ -58,3 +58,13 @@ def test_csv_sink_round_trip(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
     with pytest.raises(Exception):
         csv_io.write_csv(df, path)
+
+
+def test_quotes_line_breaks_and_microseconds_round_trip(spark, tmp_path):
+    import datetime
+
+    rows = [('a "b" c', datetime.datetime(2018, 1, 2, 3, 4, 5, 678901)), ("back\\slash, comma", None), ("two\nlines", None)]
+    df = spark.createDataFrame(rows, "note string, at timestamp_ntz")
+    csv_io.write_csv(df, f"{tmp_path}/notes")
+    got = csv_io.read_csv_table(spark, f"{tmp_path}/notes", [("note", "string"), ("at", "timestamp_ntz")], multi_line=True)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)

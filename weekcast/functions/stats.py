@@ -7,6 +7,7 @@ over data rows.
 
 from __future__ import annotations
 
+import itertools
 import math
 import sys
 from statistics import NormalDist
@@ -58,7 +59,7 @@ def _gamma_p_series(a: float, x: float) -> float:
     term = 1.0 / a
     total = term
     n = a
-    for _ in range(10000):
+    while True:  # the terms shrink once n exceeds x
         n += 1
         term *= x / n
         total += term
@@ -73,7 +74,7 @@ def _gamma_q_fraction(a: float, x: float) -> float:
     c = 1.0 / tiny
     d = 1.0 / b
     h = d
-    for i in range(1, 10000):
+    for i in itertools.count(1):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b

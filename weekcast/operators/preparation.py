@@ -13,7 +13,9 @@ broadcast, so its size is bounded by the days it covers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcast.functions import dates
@@ -117,33 +119,16 @@ def add_holidays(df: DataFrame, holidays: DataFrame, on: str = "order_purchase_d
 
 def first_purchase_flag(df: DataFrame, keys=NEW_CLIENT_KEYS,
                         order=("order_purchase_timestamp", "order_id", "product_id"),
-                        row_key=("order_id", "product_id"), name: str = "flag_new_client") -> DataFrame:
+                        name: str = "flag_new_client") -> DataFrame:
     """1 on the first row of each ``keys`` group by ``order``, else 0.
 
-    Rows with a NULL key get 0. The first row of each group is found with
-    a grouped minimum (partial aggregation, safe for a hot group). The
-    first rows are then gathered per order (the few products of one
-    order that start a group) and joined back on the order id alone, so
-    order lines that are already partitioned by order id are not
-    shuffled again; only the small table of first rows moves.
+    Rows with a NULL key get 0; they are dealt out by a hash of the row,
+    so they never gather in one group. The input is evaluated once.
     """
-    order_key, member = row_key
-    not_null = None
-    for k in keys:
-        not_null = F.col(k).isNotNull() if not_null is None else not_null & F.col(k).isNotNull()
-    firsts = (
-        df.where(not_null)
-        .groupBy(*keys)
-        .agg(F.min(F.struct(*order)).alias("_first"))
-        .groupBy(F.col(f"_first.{order_key}").alias("_f_key"))
-        .agg(F.collect_set(F.col(f"_first.{member}")).alias("_f_members"))
-    )
-    joined = df.join(firsts, F.col(order_key) == F.col("_f_key"), "left")
-    first = F.coalesce(F.array_contains(F.col("_f_members"), F.col(member)), F.lit(False))
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        F.when(first, 1).otherwise(0).cast("int").alias(name),
-    )
+    known = reduce(lambda x, y: x & y, [F.col(k).isNotNull() for k in keys])
+    group = Window.partitionBy(*keys, F.when(~known, F.xxhash64(*order)))
+    first = known & (F.row_number().over(group.orderBy(*order)) == 1)
+    return df.select("*", F.when(first, 1).otherwise(0).cast("int").alias(name))
 
 
 def enrich_order_lines(star: DataFrame, holidays: DataFrame, first_month: str = FIRST_MONTH,

@@ -57,8 +57,9 @@ def error_distribution(frames: DataFrame, bins: int = 10, side: str = "side") ->
     lo = rows.select(F.min("error")).scalar()
     hi = rows.select(F.max("error")).scalar()
     width = (hi - lo) / bins
+    # as many bins as have a printed start at or below the error
     b = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(F.floor((F.col("error") - lo) / width).cast("int") + 1, F.lit(bins)))
+        sum((F.col("error") >= lo + F.lit(k) * width).cast("int") for k in range(1, bins)) + F.lit(1))
     counts = rows.groupBy(side, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = rows.select(side).distinct().select(side, F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counts, [side, "bin"], "left").select(

@@ -9,7 +9,6 @@ without the setting gets a fresh temporary folder, as tests do.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,6 +61,4 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     path = "/".join([checkpoint_root(spark), "weekcast", *parts])
     if fresh:
         path = f"{path}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
     return path

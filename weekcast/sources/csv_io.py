@@ -36,12 +36,16 @@ def _typed(raw, name: str, dtype: str):
         parsed).cast(dtype).alias(name)
 
 
-def read_csv_table(spark: SparkSession, path: str, columns) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, columns, multi_line: bool = False) -> DataFrame:
     """Read header CSV at ``path`` and return the declared ``columns``
-    [(name, type)] typed; a missing header column is an error."""
+    [(name, type)] typed; a missing header column is an error.
+
+    Quotes inside a quoted field are doubled. ``multi_line`` allows line
+    breaks in fields; such files can't be split among tasks."""
     raw = (
         spark.read.option("header", True).option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"').option("multiLine", multi_line)
         .option("mode", "FAILFAST").csv(path)
     )
     missing = [n for n, _ in columns if n not in raw.columns]
@@ -86,4 +90,5 @@ def write_csv(df: DataFrame, path: str) -> None:
     an error). NULL is written as an empty field and text as is, so
     ``read_csv_table`` with the same declared columns reads it back."""
     (df.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+     .option("ignoreTrailingWhiteSpace", False).option("escape", '"')
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))

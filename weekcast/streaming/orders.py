@@ -61,7 +61,7 @@ def deduplicated_orders(stream: DataFrame) -> DataFrame:
 
 def start_order_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                        available_now: bool = True, processing_time: str = "1 hour",
-                       files_per_batch: int | None = 1):
+                       files_per_batch: int | None = None):
     """Start the ingest; returns the running StreamingQuery."""
     stream = order_stream(spark, source_dir, files_per_batch=files_per_batch)
     validate_schema(stream, ORDER_SCHEMA)
@@ -74,7 +74,7 @@ def start_order_ingest(spark: SparkSession, source_dir: str, table_dir: str, che
 
 
 def run_order_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                     files_per_batch: int | None = 1) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Process every available file, then return the order table."""
     q = start_order_ingest(spark, source_dir, table_dir, checkpoint_dir, files_per_batch=files_per_batch)
     q.awaitTermination()

@@ -69,7 +69,7 @@ def changelog_writer(table_dir: str):
 def start_weekly_units(spark: SparkSession, source_dir: str, lines: DataFrame, products: DataFrame,
                        customers: DataFrame, table_dir: str, checkpoint_dir: str,
                        available_now: bool = True, processing_time: str = "1 hour",
-                       files_per_batch: int | None = 1, static_dir: str | None = None):
+                       files_per_batch: int | None = None, static_dir: str | None = None):
     """Start the stream; returns the running StreamingQuery.
 
     The static side of a stream-static join is evaluated again for every
