@@ -64,6 +64,26 @@ def test_near_duplicates_share_a_class(docs):
     assert len(got) == len(rows())
 
 
+def test_near_duplicate_classes_equal_brute_force(spark):
+    """Copies of one text with 0 to 9 changed words: some are near it, some near another copy only."""
+    rng, base, texts = random.Random(5), prose(11, 120, 5000), []
+    for i in range(150):
+        words = list(texts[rng.randrange(i)].split()) if i and i % 3 == 0 else list(base)
+        for k in range(i % 10 if i % 3 else 1):
+            words[rng.randrange(120)] = f"new{i}x{k}"
+        texts.append(" ".join(words))
+    shingles = [[tuple(t.split()[k:k + 5]) for k in range(116)] for t in texts]
+    want = list(range(150))
+    for i in range(150):
+        for j in range(i):
+            if near_dedup.aligned_similarity(shingles[j], shingles[i]):
+                low, high = sorted((want[i], want[j]))
+                want = [low if x == high else x for x in want]
+    got = near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(want))
+    assert 10 < len(set(want)) < 140
+
+
 def test_alignment_keeps_order():
     a = list(range(100))
     assert near_dedup.aligned_similarity(a, a) == 1
