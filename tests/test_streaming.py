@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from weekcast.operators import drift
 from weekcast.streaming import drift as stream_drift
-from weekcast.streaming import orders, weekly_units
+from weekcast.streaming import batches, orders, weekly_units
 
 TS = dt.datetime
 
@@ -46,8 +46,8 @@ def test_weekly_units_equal_batch_result(spark, tmp_path):
     customers = spark.createDataFrame([("c1", "SP", "x"), ("c2", None, "y")],
                                       "customer_id string, customer_state string, customer_city string")
     land(spark, order_rows(["a", "b"], [TS(2017, 3, 1), TS(2017, 3, 2)]), src)
-    weekly_units.start_weekly_units(spark, src, lines, products, customers, table, ckpt).awaitTermination()
-    # repeated "a", late "c" for the same week, "d" with an unknown product
+    weekly_units.start_weekly_units(spark, src, lines.where("order_id <> 'c'"), products, customers, table, ckpt).awaitTermination()
+    # the line of order "c" arrives between the starts; repeated "a", late "c" for the same week, "d" with an unknown product
     land(spark, order_rows(["a", "c", "d"], [TS(2017, 3, 1), TS(2017, 2, 28), TS(2017, 3, 1)]), src)
     weekly_units.start_weekly_units(spark, src, lines, products, customers, table, ckpt).awaitTermination()
     got = weekly_units.current_table(spark, table).collect()
@@ -60,6 +60,18 @@ def test_weekly_units_equal_batch_result(spark, tmp_path):
     assert sorted(batch.collect()) == sorted(weekly_units.current_table(spark, table).collect())
 
 
+def test_interrupted_batches_are_replaced(spark, tmp_path):
+    """A replayed batch lands once, whatever an interrupted attempt left behind."""
+    table = str(tmp_path / "table")
+    rows = spark.range(10)
+    batches.write_batch(rows, table, 0)
+    rows.limit(2).write.parquet(f"{table}/batches/1-half")  # written in part and never recorded
+    (tmp_path / "table" / "batches" / "1-begun" / "_temporary").mkdir(parents=True)
+    for _ in range(2):
+        batches.write_batch(rows, table, 1)
+    assert batches.read_batches(spark, table).count() == 20
+
+
 def test_recurring_drift_equals_batch(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     ref = spark.createDataFrame([(float(i % 7), "a" if i % 3 else "b") for i in range(50)], "x double, c string")

@@ -16,12 +16,13 @@ a file.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.operators import drift
-from weekcast.session import parquet_exists
+from weekcast.streaming.batches import finished_batches, read_batches, write_batch
 
 
 def reference_counts(reference: DataFrame, columns) -> DataFrame:
@@ -29,35 +30,25 @@ def reference_counts(reference: DataFrame, columns) -> DataFrame:
 
 
 def previous_counts(spark: SparkSession, counts_dir: str, batch_id: int):
-    """Cumulative current counts of the latest batch before ``batch_id``,
-    or None for the first batch."""
-    try:
-        versions = spark.read.parquet(counts_dir)
-    except AnalysisException:
-        return None
-    last = versions.where(F.col("batch_id") < batch_id).select(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return spark.read.parquet(f"{counts_dir}/batch_id={last}")
+    """Cumulative current counts of the latest finished batch before
+    ``batch_id``, or None for the first batch."""
+    earlier = {b: path for b, path in finished_batches(spark, counts_dir).items() if b < batch_id}
+    return spark.read.parquet(earlier[max(earlier)]) if earlier else None
 
 
 def drift_publisher(spark: SparkSession, columns, numeric_of: dict, ref_counts_dir: str,
                     reference_rows: int, out_dir: str):
     """foreachBatch function: add the batch's counts, publish drift."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counts_path = f"{out_dir}/counts/batch_id={batch_id}"
-        if not parquet_exists(spark, counts_path):
-            new = drift.value_counts(batch.withColumn("_side_", F.lit(drift.CURRENT)), columns, "_side_")
-            previous = previous_counts(spark, f"{out_dir}/counts", batch_id)
-            received = new if previous is None else drift.merge_counts(previous, new)
-            received.write.parquet(counts_path)
-        received = spark.read.parquet(counts_path)
+        counts_dir = f"{out_dir}/counts"
+        new = drift.value_counts(batch.withColumn("_side_", F.lit(drift.CURRENT)), columns, "_side_")
+        previous = previous_counts(spark, counts_dir, batch_id)
+        write_batch(new if previous is None else drift.merge_counts(previous, new), counts_dir, batch_id)
+        received = spark.read.parquet(finished_batches(spark, counts_dir)[batch_id])
         counts = drift.merge_counts(spark.read.parquet(ref_counts_dir), received)
         summary = drift.column_summary(counts, columns, numeric_of)
         result = drift.dataset_drift(drift.column_drift(counts, summary, reference_rows))
-        published_path = f"{out_dir}/published/batch_id={batch_id}"
-        if not parquet_exists(spark, published_path):
-            result.withColumn("batch_id", F.lit(batch_id)).write.parquet(published_path)
+        write_batch(result.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/published", batch_id)
     return publish
 
 
@@ -68,9 +59,8 @@ def start_recurring_drift(spark: SparkSession, reference: DataFrame, source_dir:
     reference frame is fixed and counted once."""
     types = dict(reference.dtypes)
     numeric_of = {c: types[c] != "string" for c in columns}
-    ref_dir = f"{out_dir}/reference_counts"
-    if not parquet_exists(spark, ref_dir):
-        reference_counts(reference, columns).write.parquet(ref_dir)
+    ref_dir = f"{out_dir}/reference_counts/{uuid.uuid4().hex}"
+    reference_counts(reference, columns).write.parquet(ref_dir)
     reference_rows = reference.count()
     reader = spark.readStream.schema(reference.schema)
     if files_per_batch:
@@ -84,7 +74,7 @@ def start_recurring_drift(spark: SparkSession, reference: DataFrame, source_dir:
 
 def published(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every published (batch_id, drift values) row."""
-    return spark.read.parquet(f"{out_dir}/published")
+    return read_batches(spark, f"{out_dir}/published")
 
 
 def latest_published(spark: SparkSession, out_dir: str) -> DataFrame:

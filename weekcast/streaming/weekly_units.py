@@ -15,13 +15,15 @@ version of each group.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekcast.functions import dates
 from weekcast.operators.aggregation import CATEGORY, CITY, CITY_KEYS, STATE, WEEK
 from weekcast.operators.preparation import FIRST_MONTH, LAST_MONTH
-from weekcast.session import parquet_exists
+from weekcast.streaming.batches import read_batches, write_batch
 from weekcast.streaming.orders import order_stream
 
 UNIT_COLUMNS = [*CITY_KEYS, "orders", "sales_amount_sum", "sales_value_sum"]
@@ -57,12 +59,10 @@ def weekly_units(orders: DataFrame, by_category: DataFrame, customers: DataFrame
 
 
 def changelog_writer(table_dir: str):
-    """foreachBatch sink: a batch replayed after a restart finds its
-    folder complete and writes nothing, so each batch lands once."""
+    """foreachBatch sink in which each batch lands once, also if it is
+    replayed after a stop."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{table_dir}/batch_id={batch_id}"
-        if not parquet_exists(batch.sparkSession, path):
-            batch.withColumn("batch_id", F.lit(batch_id)).write.parquet(path)
+        write_batch(batch.withColumn("batch_id", F.lit(batch_id)), table_dir, batch_id)
     return write
 
 
@@ -73,13 +73,13 @@ def start_weekly_units(spark: SparkSession, source_dir: str, lines: DataFrame, p
     """Start the stream; returns the running StreamingQuery.
 
     The static side of a stream-static join is evaluated again for every
-    micro-batch, so the (order, category) roll-up of the lines is written
-    once (to ``static_dir``, by default beside the checkpoint) and each
-    batch only scans it.
+    micro-batch, so each start writes the (order, category) roll-up of the
+    lines once, to a new folder in ``static_dir`` (by default beside the
+    checkpoint), and each batch only scans it.
     """
     static_dir = static_dir or f"{checkpoint_dir.rstrip('/')}_lines_by_category"
-    if not parquet_exists(spark, static_dir):
-        lines_by_order_category(lines, products).write.parquet(static_dir)
+    static_dir = f"{static_dir}/{uuid.uuid4().hex}"
+    lines_by_order_category(lines, products).write.parquet(static_dir)
     by_category = spark.read.parquet(static_dir)
     agg = weekly_units(order_stream(spark, source_dir, files_per_batch=files_per_batch), by_category, customers)
     writer = (agg.writeStream.outputMode("update").foreachBatch(changelog_writer(table_dir))
@@ -90,6 +90,6 @@ def start_weekly_units(spark: SparkSession, source_dir: str, lines: DataFrame, p
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Latest version of every group in the changelog."""
-    log = spark.read.parquet(table_dir)
+    log = read_batches(spark, table_dir)
     latest = Window.partitionBy(*CITY_KEYS).orderBy(F.desc("batch_id"))
     return log.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1).select(*UNIT_COLUMNS)
