@@ -159,3 +159,15 @@ def test_holiday_calendar_matches_stored_dates(spark, small_dir):
     assert easter == {2016: D(2016, 3, 27), 2017: D(2017, 4, 16), 2018: D(2018, 4, 1), 2019: D(2019, 4, 21)}
     stored = {r[0] for r in spark.read.parquet(f"{small_dir}/holiday_dates.parquet").select("holiday_date").collect()}
     assert {r.holiday_date for r in cal.collect()} == stored
+
+
+def test_segment_takes_given_values(spark):
+    from weekcast.plans import weekly
+
+    lines = spark.createDataFrame([("toys", "x")] * 3 + [("toys", "y"), ("garden", "y"), ("garden", None), (None, "y")],
+                                  "product_category_name string, customer_city string")
+    rows = lambda **kw: sorted(map(tuple, weekly.segment_filter(lines, n_categories=1, n_cities=1, **kw).select(*lines.columns).collect()))
+    assert rows() == [("toys", "x")] * 3
+    assert rows(categories=["garden"], cities=["y"]) == [("garden", "y")]
+    assert rows(cities=["y"]) == [("toys", "y")]
+    assert rows(categories=[]) == []

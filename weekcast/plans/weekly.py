@@ -40,22 +40,29 @@ def top_values(df: DataFrame, col: str, n: int) -> DataFrame:
     )
 
 
-def segment_categories(lines: DataFrame, n_categories: int = N_CATEGORIES) -> DataFrame:
-    """Rows of the most frequent categories (a list of at most ``n``
-    values, broadcast into a semi join)."""
+def segment_categories(lines: DataFrame, n_categories: int = N_CATEGORIES,
+                       categories: list[str] | None = None) -> DataFrame:
+    """Rows of the given categories, or else of the most frequent ones (a
+    list of at most ``n`` values, broadcast into a semi join)."""
+    if categories is not None:
+        return lines.where(F.col(agg.CATEGORY).isin(categories))
     cats = top_values(lines, agg.CATEGORY, n_categories).select(agg.CATEGORY)
     return lines.join(F.broadcast(cats), agg.CATEGORY, "left_semi")
 
 
-def segment_filter(lines: DataFrame, n_categories: int = N_CATEGORIES,
-                   n_cities: int = N_CITIES) -> DataFrame:
-    """Rows of the most frequent categories and cities.
+def segment_filter(lines: DataFrame, n_categories: int = N_CATEGORIES, n_cities: int = N_CITIES,
+                   categories: list[str] | None = None, cities: list[str] | None = None) -> DataFrame:
+    """Rows of the given categories and cities; without a list, of the
+    most frequent ones.
 
     The chosen value lists have at most ``n`` rows each, so they are
     broadcast into semi joins.
     """
-    cities = top_values(lines, agg.CITY, n_cities).select(agg.CITY)
-    return segment_categories(lines, n_categories).join(F.broadcast(cities), agg.CITY, "left_semi")
+    chosen = segment_categories(lines, n_categories, categories)
+    if cities is not None:
+        return chosen.where(F.col(agg.CITY).isin(cities))
+    top_cities = top_values(lines, agg.CITY, n_cities).select(agg.CITY)
+    return chosen.join(F.broadcast(top_cities), agg.CITY, "left_semi")
 
 
 def categorised(lines: DataFrame) -> DataFrame:
@@ -63,7 +70,8 @@ def categorised(lines: DataFrame) -> DataFrame:
 
 
 def weekly_frames(lines: DataFrame, n_categories: int = N_CATEGORIES, n_cities: int = N_CITIES,
-                  all_categories: bool = True) -> tuple[DataFrame, DataFrame]:
+                  all_categories: bool = True, categories: list[str] | None = None,
+                  cities: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(national weekly, segment city weekly) as lazy frames.
 
     ``all_categories=False`` computes national rows only for the
@@ -72,8 +80,8 @@ def weekly_frames(lines: DataFrame, n_categories: int = N_CATEGORIES, n_cities:
     (week, category) groups.
     """
     lines = categorised(lines)
-    national = agg.national_weekly(lines if all_categories else segment_categories(lines, n_categories))
-    city = agg.city_weekly(segment_filter(lines, n_categories, n_cities))
+    national = agg.national_weekly(lines if all_categories else segment_categories(lines, n_categories, categories))
+    city = agg.city_weekly(segment_filter(lines, n_categories, n_cities, categories, cities))
     return national, city
 
 
@@ -85,7 +93,8 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def weekly_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                  all_categories: bool = True, **kwargs) -> tuple[DataFrame, DataFrame]:
+                  all_categories: bool = True, categories: list[str] | None = None,
+                  cities: list[str] | None = None, **kwargs) -> tuple[DataFrame, DataFrame]:
     """Write the national and segment city weekly tables; return both.
 
     The order lines are persisted while both aggregates are computed, so
@@ -94,7 +103,7 @@ def weekly_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = out_dir or work_dir(spark, "weekly", fresh=True)
     lines = enriched_lines(spark, data_dir, **kwargs).persist()
     try:
-        national, city = weekly_frames(lines, all_categories=all_categories)
+        national, city = weekly_frames(lines, all_categories=all_categories, categories=categories, cities=cities)
         national = write_table(national, f"{out_dir}/national_weekly")
         city = write_table(city, f"{out_dir}/city_weekly")
     finally:
@@ -102,10 +111,13 @@ def weekly_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return national, city
 
 
-def prepare_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_weekly(spark: SparkSession, data_dir: str, categories: list[str] | None = None,
+                   cities: list[str] | None = None) -> DataFrame:
     """Raw orders to weekly statistics per category and city of the
-    modelled segment (the national table is written beside it)."""
-    _, city = weekly_tables(spark, data_dir)
+    modelled segment (the national table is written beside it). The
+    segment has the given categories and cities, by default the most
+    frequent ones."""
+    _, city = weekly_tables(spark, data_dir, categories=categories, cities=cities)
     return city
 
 
