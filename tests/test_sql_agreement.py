@@ -39,6 +39,8 @@ JOBS = [
     (modelling.best_run, sql.BEST_RUN),
     (backtest.horizon_backtest, sql.HORIZON_BACKTEST),
     (backtest.holiday_effect, sql.HOLIDAY_EFFECT),
+    (backtest.forecast_ranges, sql.FORECAST_RANGES),
+    (profiling.sales_reconciliation, sql.SALES_RECONCILIATION),
 ]
 
 

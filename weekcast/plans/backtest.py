@@ -173,3 +173,37 @@ def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("flag_holiday_max") == 0).alias("other_weeks"),
     )
     return by_kind.withColumn("lift", F.try_divide(F.col("holiday_mean_units"), F.col("other_mean_units")))
+
+
+def forecast_ranges(spark: SparkSession, data_dir: str, low: int = 5, high: int = 95) -> DataFrame:
+    """Next-week baseline forecasts of every series with a low and a high value.
+
+    The range adds the ``low`` and ``high`` percentiles (observed values)
+    of the series' own past errors to the forecast; it is NULL for a
+    series without past errors. A series has one error a week at most, so
+    its sorted errors stay short however many orders there are.
+    """
+    from pyspark.sql import Window
+
+    from weekcast.operators.aggregation import STATE
+    from weekcast.plans import profiling
+
+    series, units = [CATEGORY, STATE, CITY], F.col(feat.TARGET_SOURCE)
+    w = Window.partitionBy(*series).orderBy(WEEK)
+    forecasts = F.explode(F.array(
+        F.struct(F.lit(fc.LAST_VALUE).alias("method"), units.cast("double").alias("forecast")),
+        F.struct(F.lit(fc.MOVING_AVERAGE).alias("method"), F.col("mean").alias("forecast")),
+    ))
+    rows = profiling.all_series_weekly(spark, data_dir).select(
+        *series, WEEK, units, F.lead(units).over(w).alias("next"), F.avg(units).over(w.rowsBetween(-2, 0)).alias("mean"),
+    ).select(*series, WEEK, "next", forecasts.alias("f")).select(*series, WEEK, "next", "f.*")
+    latest = rows.groupBy(*series, "method").agg(
+        F.date_add(F.max(WEEK), 7).alias("forecast_week"), F.max_by("forecast", WEEK).alias("forecast"),
+        F.sort_array(F.collect_list(F.col("next") - F.col("forecast"))).alias("past"),
+    ).withColumn("errors", F.size("past").cast("long"))
+
+    def bound(percent: int):
+        place = F.ceil(F.col("errors") * percent / 100) - 1
+        return F.col("forecast") + F.get("past", place.cast("int"))
+
+    return latest.select(*series, "method", "forecast_week", "forecast", "errors", bound(low).alias("low"), bound(high).alias("high"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekcast.operators import drift
+from weekcast.operators import evaluation as ev
 from weekcast.operators import features as feat
 from weekcast.operators import forecast as fc
 from weekcast.operators import models as mdl
@@ -181,3 +182,19 @@ def monitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     drift.dataset_drift(columns).write.parquet(f"{out}/dataset_drift")
     quality.regression_quality(frames).write.parquet(f"{out}/regression_quality")
     return columns
+
+
+def model_drift_alerts(spark: SparkSession, data_dir: str, split_date=weekly.DEFAULT_SPLIT) -> DataFrame:
+    """Series and weeks in which the model's recent error exceeds a baseline's.
+
+    One global model of all series is fitted on the weeks before the split
+    date and forecasts the validation weeks.
+    """
+    series = modelling.ALL_SERIES
+    labelled = feat.add_targets(modelling.all_series_features(spark, data_dir), keys=series, order=[WEEK])
+    frame = weekly.write_table(spl.temporal_split(labelled, split_date), work_dir(spark, "all_series_split", fresh=True))
+    model, _ = modelling.train_on_split(spark, frame)
+    scored = mdl.predict(model, spl.validation_rows(frame), [*series, WEEK, feat.TARGET_SOURCE, LABEL])
+    scored = scored.withColumn(mdl.PREDICTION, mdl.round_half_even(F.col(mdl.PREDICTION)))
+    alerts = ev.rolling_alerts(scored, series, WEEK, feat.TARGET_SOURCE, LABEL, mdl.PREDICTION)
+    return alerts.select(*series, F.date_add(WEEK, 7).alias("forecast_week"), "baseline", "weeks", "model_rmse", "baseline_rmse", "alert")

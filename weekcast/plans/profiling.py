@@ -189,3 +189,45 @@ def all_series_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weekly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = weekly.categorised(weekly.enriched_lines(spark, data_dir))
     return agg.approx_medians(lines)
+
+
+OUTCOMES = ["repeated", "no_order", "out_of_range", "no_category", "no_place", "kept"]
+
+
+def sales_reconciliation(spark: SparkSession, data_dir: str, first_month: str = prep.FIRST_MONTH,
+                         last_month: str = prep.LAST_MONTH) -> DataFrame:
+    """What became of every stored order line, in lines, priced units and revenue.
+
+    Each line has the first outcome of ``OUTCOMES`` that applies, so the
+    rows add up to the whole table; ``kept`` equals the totals of the
+    weekly table of all series. Copies are counted per line key first, so
+    each line meets its order, product and customer once.
+    """
+    lines = tables.read_table(spark, data_dir, tables.ORDER_LINES, ["order_id", "order_item_id", "product_id", "price"])
+    lines = lines.groupBy("order_id", "order_item_id").agg(
+        F.min("product_id").alias("product_id"), F.min("price").alias("price"), (F.count(F.lit(1)) - 1).alias("copies"))
+    orders = tables.orders(spark, data_dir, ["order_id", "customer_id", "order_purchase_timestamp"])
+    known = (
+        lines.join(orders.withColumn("ordered", F.lit(True)), "order_id", "left")
+        .join(tables.products(spark, data_dir, ["product_id", "product_category_name"]), "product_id", "left")
+        .join(tables.customers(spark, data_dir), "customer_id", "left")
+    )
+    in_range = dates.month_range_filter("order_purchase_timestamp", first_month, last_month)
+    outcome = (
+        F.when(F.col("ordered").isNull(), "no_order")
+        .when(~F.coalesce(in_range, F.lit(False)), "out_of_range")
+        .when(F.col("product_category_name").isNull(), "no_category")
+        .when(F.col("customer_state").isNull() | F.col("customer_city").isNull(), "no_place")
+        .otherwise("kept")
+    )
+    priced = F.col("price").isNotNull().cast("long")
+    totals = known.groupBy(outcome.alias("outcome")).agg(
+        F.struct(F.count(F.lit(1)).alias("lines"), F.sum(priced).alias("units"), F.sum("price").alias("value")).alias("first"),
+        F.struct(F.sum("copies").alias("lines"), F.sum(F.col("copies") * priced).alias("units"),
+                 F.sum(F.col("copies") * F.col("price")).alias("value")).alias("repeated"),
+    )
+    rows = totals.select(F.explode(F.array(
+        F.struct("outcome", "first.*"), F.struct(F.lit("repeated").alias("outcome"), "repeated.*"))).alias("r")).select("r.*")
+    all_outcomes = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
+    return all_outcomes.join(rows, "outcome", "left").groupBy("outcome").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in (("lines", "long"), ("units", "long"), ("value", "double"))])

@@ -407,3 +407,45 @@ by_kind AS (
     count(*) FILTER (WHERE flag_holiday_max = 0) AS other_weeks
   FROM national GROUP BY product_category_name)
 SELECT *, holiday_mean_units / nullif(other_mean_units, 0) AS lift FROM by_kind"""
+
+SALES_RECONCILIATION = """WITH
+orders AS (SELECT DISTINCT order_id, customer_id, order_purchase_timestamp FROM shop_orders),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id) AS copy FROM order_lines),
+judged AS (
+  SELECT l.price, CASE
+    WHEN copy > 1 THEN 'repeated'
+    WHEN o.order_id IS NULL THEN 'no_order'
+    WHEN NOT (order_purchase_timestamp >= TIMESTAMP '2017-01-01' AND order_purchase_timestamp < TIMESTAMP '2018-09-01')
+      THEN 'out_of_range'
+    WHEN product_category_name IS NULL THEN 'no_category'
+    WHEN customer_state IS NULL OR customer_city IS NULL THEN 'no_place'
+    ELSE 'kept' END AS outcome
+  FROM numbered l LEFT JOIN orders o USING (order_id) LEFT JOIN catalog_products USING (product_id)
+  LEFT JOIN shoppers s ON o.customer_id = s.customer_id)
+SELECT outcome, count(j.outcome) AS lines, count(price) AS units, coalesce(sum(price), 0) AS value
+FROM (VALUES ('repeated'), ('no_order'), ('out_of_range'), ('no_category'), ('no_place'), ('kept')) AS all_outcomes(outcome)
+LEFT JOIN judged j USING (outcome) GROUP BY outcome"""
+
+FORECAST_RANGES = f"""WITH {_BASE},
+weekly AS (
+  SELECT order_purchase_date AS week, product_category_name, customer_state, customer_city,
+         CAST(sum(sales_amount) AS BIGINT) AS units
+  FROM categorised WHERE customer_state IS NOT NULL AND customer_city IS NOT NULL
+  GROUP BY order_purchase_date, product_category_name, customer_state, customer_city),
+forecasts AS (
+  SELECT *, lead(units) OVER w AS next_units, avg(units) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS mean
+  FROM weekly WINDOW w AS (PARTITION BY product_category_name, customer_state, customer_city ORDER BY week)),
+methods AS (
+  SELECT * EXCLUDE (mean, units), 'latest_value_forecast' AS method, CAST(units AS DOUBLE) AS forecast FROM forecasts
+  UNION ALL SELECT * EXCLUDE (mean, units), 'ma_forecast', mean FROM forecasts),
+ranked AS (
+  SELECT *, next_units - forecast AS error,
+         count(next_units) OVER (PARTITION BY product_category_name, customer_state, customer_city, method) AS errors,
+         count(next_units) OVER (PARTITION BY product_category_name, customer_state, customer_city, method
+                                 ORDER BY next_units - forecast) AS not_above
+  FROM methods)
+SELECT product_category_name, customer_state, customer_city, method, max(week) + 7 AS forecast_week,
+       max_by(forecast, week) AS forecast, max(errors) AS errors,
+       max_by(forecast, week) + min(error) FILTER (100 * not_above >= 5 * errors) AS low,
+       max_by(forecast, week) + min(error) FILTER (100 * not_above >= 95 * errors) AS high
+FROM ranked GROUP BY product_category_name, customer_state, customer_city, method"""
