@@ -112,33 +112,22 @@ def _with_summary(counts: DataFrame, summary: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(summary.drop("numeric")), "column_name")
 
 
-# Distinct values of one column that one task sorts in a single window;
-# columns beyond it are cut into ranges of about this many values.
-VALUES_PER_TASK = 1_000_000
-MAX_RANGES = 4096
+RANGES = 64  # parts that each column's values are cut into, so that no task sorts a whole column
 
 
-def ecdf_stats(counts: DataFrame, summary: DataFrame, buckets: int | None = None) -> DataFrame:
+def ecdf_stats(counts: DataFrame, summary: DataFrame, buckets: int = RANGES) -> DataFrame:
     """KS statistic and Wasserstein distance per numeric column.
 
     Empirical distribution functions come from running sums over the
     column's distinct values in order; the area between them is summed
     over the gaps to the next distinct value.
 
-    While every column has at most ``VALUES_PER_TASK`` distinct values,
-    one window per column does this. Beyond that, so that one column's
-    values are not all sorted in one task, each column's values are cut
-    into ``buckets`` ranges at approximate quantiles of its distinct
-    values: running sums run per (column, range), and each range adds
-    the totals of the ranges before it, taken from a table of one row
-    per range. The choice reads the largest distinct count from the
-    summary, one row per column.
+    Each column's values are cut into ``buckets`` ranges at approximate
+    quantiles of its distinct values: running sums run per (column,
+    range), and each range adds the totals of the ranges before it, taken
+    from a table of one row per range. The cuts spread the work; the
+    results are exact wherever they fall.
     """
-    if buckets is None:
-        widest = summary.where(F.col("numeric")).agg(F.max("d_all")).first()[0] or 0
-        if widest <= VALUES_PER_TASK:
-            return _ecdf_single_window(counts, summary)
-        buckets = min(MAX_RANGES, -(-widest // VALUES_PER_TASK) * 4)
     num = _with_summary(counts.where(F.col("numeric")), summary).where(F.col("both_sides")).select(
         "column_name", "num", "c_r", "c_c", "n_r", "n_c"
     )
@@ -173,21 +162,6 @@ def ecdf_stats(counts: DataFrame, summary: DataFrame, buckets: int | None = None
     )
 
 
-def _ecdf_single_window(counts: DataFrame, summary: DataFrame) -> DataFrame:
-    num = _with_summary(counts.where(F.col("numeric")), summary).where(F.col("both_sides"))
-    w = Window.partitionBy("column_name").orderBy("num")
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gaps = num.select(
-        "column_name",
-        F.abs(F.sum("c_r").over(run) / F.col("n_r") - F.sum("c_c").over(run) / F.col("n_c")).alias("gap"),
-        (F.lead("num").over(w) - F.col("num")).alias("width"),
-    )
-    return gaps.groupBy("column_name").agg(
-        F.max("gap").alias("ks_statistic"),
-        F.sum(F.coalesce(F.col("gap") * F.col("width"), F.lit(0.0))).alias("wasserstein"),
-    )
-
-
 def ks_test(counts: DataFrame, summary: DataFrame, p_threshold: float = P_THRESHOLD,
             ecdf: DataFrame | None = None) -> DataFrame:
     """KS statistic and p-value; ``ecdf`` reuses ``ecdf_stats``."""
