@@ -203,3 +203,18 @@ def test_empty_tables_give_empty_results(empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
     assert line_quality.quality(empty).count() == 0
     assert mixing.mix_sources(empty, F.lit("all"), {}).count() == 0
+
+
+def benchmark_hits(item, *texts):
+    """(text, words found, whether slots differ) for the texts that hold the item."""
+    return [(doc, n, changed) for doc, _, _, n, changed in decontamination.Items([(1, item)]).find(list(texts))]
+
+
+def test_questions_of_mostly_slots_are_found():
+    item = "Put these numbers in order from smallest to largest: 12, 7, 30, 4, 19, 25, 8, 3"
+    other = "Put these numbers in order from smallest to largest: 5, 6, 31, 2, 18, 24, 9, 1"
+    assert benchmark_hits(item, f"Some text before. {item} and after", other, "Sizes are 12, 7, 30, 4, 19, 25, 8, 3") == [(0, 17, False), (1, 17, True)]
+    units = "Add 12 km 5 m 30 cm and 14 km 6 m 40 cm"  # no window has three plain words
+    assert benchmark_hits(units, units, units.replace("12", "13"), "12 km 5 m 30 cm") == [(0, 14, False), (1, 14, True)]
+    figures = "12 7 30 4 19 25 8 3"
+    assert benchmark_hits(figures, figures, "1 2 3 4 5 6 7 8 9") == [(0, 8, False)]

@@ -2,10 +2,12 @@
 
 Numbers, names and units become typed slots, so a question that was given
 other figures keeps its template. Windows of template words are looked up
-in a hash table of the benchmark's windows; hits on one diagonal align a
-document with an item. The aligned slots must then be consistent: equal
-fillings of the item stand for equal ones in the document and different
-ones for different ones.
+in a hash table of the benchmark's windows; windows that are mostly slots
+say little about a question and are looked up by their actual words. Each
+hit aligns a document with an item, and all their words on that diagonal
+are compared. The aligned slots must then be consistent: equal fillings of
+the item stand for equal ones in the document and different ones for
+different ones.
 
 The benchmark's table is shipped to the tasks in blocks of bounded size;
 each block is held against all documents, which are never shuffled.
@@ -13,7 +15,6 @@ each block is held against all documents, which are never shuffled.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from weekcast.llm.words import inside, only_words, placed_words, slices, window_hashes, word_hashes
 
 WINDOW = 5
+WORDED = 3  # other words than slots in a window that tells a question
 COVERED = 0.8  # part of an item's words that must be found
 LEAST_WORDS = 8  # shorter items are too common as phrases
 BLOCK_ITEMS = 20_000  # benchmark items that a task holds at once
@@ -33,7 +35,6 @@ BLOCK_ITEMS = 20_000  # benchmark items that a task holds at once
 UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "miles", "mile", "mg", "g", "kg", "grams", "pounds", "ml", "l", "liters", "litres", "seconds", "minutes", "hours", "days", "weeks", "months", "years", "dollars", "euros", "cents", "percent", "degrees"]
 
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))  # template values of the slots; other words have their hash
-_WORD = re.compile(rb"[^\x09-\x0d ]+")
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?:\n")] = True  # a word after one of these starts a sentence, so its capital makes no name
 _DIGITS = np.zeros(256, bool)
@@ -50,10 +51,9 @@ class Templates:
         lower = [(t or "").lower().encode("utf-8", "replace") for t in texts]
         lower = [x if len(x) == len(y) else y.lower() for x, y in zip(lower, whole, strict=True)]  # bytes must stay in place
         lower = [only_words(x) for x in lower]
-        values, self.offsets, self.places = placed_words(lower)
-        self.joined = b"\n".join(lower)
+        values, self.offsets, at = placed_words(lower)
         raw, low = (np.frombuffer(b"\n".join(x) + b"\n\n\n\n", np.uint8) for x in (whole, lower))
-        at, first = self.places, raw[self.places]
+        first = raw[at]
         changed = lambda k: (raw[at + k] != low[at + k]) & (low[at + k] != 32)
         wide = first >= 0xC0  # letters of two bytes
         capital = np.where(wide, changed(1), changed(0)) & ~np.where(wide, changed(2) | changed(3), changed(1))
@@ -61,15 +61,30 @@ class Templates:
         starts = np.concatenate([[True], ends[1:] != ends[:-1]]) if len(at) else np.empty(0, bool)
         nearest = np.minimum(np.searchsorted(_UNIT_HASHES, values), len(_UNIT_HASHES) - 1)
         unit = _UNIT_HASHES[nearest] == values
+        self.words = values
         self.values = np.where(_DIGITS[first], NUMBER, np.where(capital & ~starts, NAME, np.where(unit, UNIT, values)))
         n = max(0, len(values) - WINDOW + 1)
-        self.windows = window_hashes(self.values, WINDOW)
-        # slots alone say nothing about a question
+        self.inside = inside(self.offsets, WINDOW, n)
         worded = np.concatenate([[0], np.cumsum(self.values > UNIT)])
-        self.usable = inside(self.offsets, WINDOW, n) & ((worded[WINDOW:] - worded[:-WINDOW])[:n] * 2 > WINDOW)
+        self.worded = (worded[WINDOW:] - worded[:-WINDOW])[:n]
 
-    def filling(self, word: int) -> bytes:
-        return _WORD.match(self.joined, int(self.places[word]))[0]
+    def windows(self, template: np.ndarray, actual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of windows, of some by their template and of some by their actual words."""
+        places = [np.flatnonzero(x & self.inside) for x in (template, actual)]
+        hashes = [window_hashes(x, WINDOW)[at] for x, at in zip((self.values, self.words), places, strict=True)]
+        return np.concatenate(places), np.concatenate(hashes)
+
+
+def _in_runs(equal: np.ndarray) -> np.ndarray:
+    """Which words are equal together with enough neighbours to fill a window."""
+    n, out = len(equal) - WINDOW + 1, np.zeros(len(equal), bool)
+    if n > 0:
+        whole = equal[:n].copy()
+        for k in range(1, WINDOW):
+            whole &= equal[k:n + k]
+        for k in range(WINDOW):
+            out[k:n + k] |= whole
+    return out
 
 
 class Items:
@@ -78,11 +93,15 @@ class Items:
     def __init__(self, rows: list[tuple[int, str]]):
         self.ids = [item_id for item_id, _ in rows]
         self.templates = Templates([text for _, text in rows])
-        sizes = np.diff(self.templates.offsets)
-        at = np.flatnonzero(self.templates.usable)
-        at = at[sizes[self.owner(at)] >= LEAST_WORDS]
-        order = np.argsort(self.templates.windows[at], kind="stable")
-        self.places, self.hashes = at[order], self.templates.windows[at][order]
+        own = self.templates
+        owner = self.owner(np.arange(len(own.worded)))
+        own.inside &= np.diff(own.offsets)[owner] >= LEAST_WORDS
+        # an item without a worded window is known by those with the most words
+        most = np.zeros(len(rows), np.int64)
+        np.maximum.at(most, owner[own.inside], own.worded[own.inside])
+        at, hashes = own.windows((own.worded > 0) & (own.worded >= np.minimum(most, WORDED)[owner]), own.worded < WORDED)
+        order = np.argsort(hashes, kind="stable")
+        self.places, self.hashes = at[order], hashes[order]
         # a first look at some bits of a hash spares most windows the search
         self.seen = np.zeros(1 << 20, bool)
         self.seen[(self.hashes >> np.uint64(44)).astype(np.int64)] = True
@@ -93,32 +112,54 @@ class Items:
     def find(self, texts: list[str]) -> list[tuple[int, int, int, int, bool]]:
         """(text, item id, the item's words, words found, whether slots differ) for every item in the texts."""
         own = Templates(texts)
-        maybe = np.flatnonzero(self.seen[(own.windows >> np.uint64(44)).astype(np.int64)] & own.usable)
-        first = np.searchsorted(self.hashes, own.windows[maybe], "left")
-        number = np.searchsorted(self.hashes, own.windows[maybe], "right") - first
+        maybe, hashes = own.windows(own.worded > 0, own.worded < WORDED)
+        known = self.seen[(hashes >> np.uint64(44)).astype(np.int64)]
+        maybe, hashes = maybe[known], hashes[known]
+        first = np.searchsorted(self.hashes, hashes, "left")
+        number = np.searchsorted(self.hashes, hashes, "right") - first
         docs = np.searchsorted(own.offsets, maybe, "right") - 1
-        aligned: dict = defaultdict(lambda: defaultdict(set))  # words of an item that a text has, by shift
+        aligned: dict = defaultdict(set)  # shifts at which a text and an item have a window in common
         for place, a, n, doc in zip(*(x[number > 0].tolist() for x in (maybe, first, number, docs)), strict=True):
             places = self.places[a:a + n]
             for word, item in zip(places.tolist(), self.owner(places).tolist(), strict=True):
-                aligned[doc, item][place - word].update(range(word, word + WINDOW))
+                aligned[doc, item].add(place - word)
         found = []
         for (doc, item), shifts in aligned.items():
-            begin, end = (int(x) for x in self.templates.offsets[item:item + 2])
-            best = max((self._covered(own, shifts, shift, end - begin) for shift in shifts), key=lambda x: x[0])
-            if best[0] >= COVERED * (end - begin):
-                found.append((doc, self.ids[item], end - begin, *best))
+            size = int(self.templates.offsets[item + 1] - self.templates.offsets[item])
+            n_found, same = self._covered(own, doc, item, shifts)
+            if n_found >= COVERED * size:
+                found.append((doc, self.ids[item], size, n_found, not same))
         return found
 
-    def _covered(self, own: Templates, shifts: dict, start: int, size: int) -> tuple[int, bool]:
-        """Words found from one shift on, 0 if slots contradict each other; an added word moves the rest to the next shifts."""
-        covered, pairs = set(), set()
-        for shift in range(start, start + size // 5 + 1):
-            if shift in shifts:
-                covered |= shifts[shift]
-                pairs |= {(int(self.templates.values[w]), self.templates.filling(w), own.filling(w + shift)) for w in shifts[shift] if self.templates.values[w] <= UNIT}
-        consistent = len({x[:2] for x in pairs}) == len(pairs) == len({(x[0], x[2]) for x in pairs})
-        return len(covered) * consistent, any(x[1] != x[2] for x in pairs)
+    def _equal(self, own: Templates, doc: int, item: int, shift: int, kind: str) -> np.ndarray:
+        """The item's words that the text has at this shift, compared by template values or by actual words."""
+        begin, end = (int(x) for x in self.templates.offsets[item:item + 2])
+        a = max(begin, int(own.offsets[doc]) - shift)
+        b = max(a, min(end, int(own.offsets[doc + 1]) - shift))
+        equal = np.zeros(end - begin, bool)
+        equal[a - begin:b - begin] = getattr(self.templates, kind)[a:b] == getattr(own, kind)[a + shift:b + shift]
+        return _in_runs(equal)
+
+    def _covered(self, own: Templates, doc: int, item: int, shifts: set) -> tuple[int, bool]:
+        """Most words found from one shift on, and whether all slots are unchanged; an added word moves the rest to the next shifts."""
+        begin, end = (int(x) for x in self.templates.offsets[item:item + 2])
+        slots = self.templates.values[begin:end] <= UNIT
+        kind = "words" if slots.all() else "values"  # slots alone are no template
+        equal = {shift: self._equal(own, doc, item, shift, kind) for shift in shifts}
+        best = (0, False)
+        for start in sorted(shifts):
+            near = [shift for shift in range(start, start + (end - begin) // 5 + 1) if shift in equal]
+            if np.logical_or.reduce([equal[shift] for shift in near]).sum() < COVERED * (end - begin):
+                continue
+            covered, pairs = np.zeros(end - begin, bool), set()
+            for shift in near:
+                covered |= equal[shift]
+                at = np.flatnonzero(equal[shift] & slots) + begin
+                pairs |= set(zip(*(x.tolist() for x in (self.templates.values[at], self.templates.words[at], own.words[at + shift])), strict=True))
+            consistent = len({x[:2] for x in pairs}) == len(pairs) == len({(x[0], x[2]) for x in pairs})
+            if consistent:
+                best = max(best, (int(covered.sum()), all(x[1] == x[2] for x in pairs)))
+        return best
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
