@@ -218,3 +218,14 @@ def test_questions_of_mostly_slots_are_found():
     assert benchmark_hits(units, units, units.replace("12", "13"), "12 km 5 m 30 cm") == [(0, 14, False), (1, 14, True)]
     figures = "12 7 30 4 19 25 8 3"
     assert benchmark_hits(figures, figures, "1 2 3 4 5 6 7 8 9") == [(0, 8, False)]
+
+
+def test_questions_with_repeated_phrases_are_found():
+    item = "A stone falls from a high tower and hits the ground at what speed?\nA) 40 meters per second B) 50 meters per second C) 60 meters per second D) 70 meters per second"
+    changed = item.replace("40", "41").replace("50", "52").replace("60", "63").replace("70", "74")
+    longer = item.replace("high tower", "very high tower")
+    shorter = item.replace("high tower", "tower")
+    clash = item.replace("50", "40")  # two figures of the question can't both become 40
+    got = benchmark_hits(item, item, f"Before. {changed} E) 80 meters per second", longer, shorter, clash)
+    assert [(doc, differs) for doc, _, differs in got] == [(0, False), (1, True), (2, False), (3, False)]
+    assert got[0][1] == len(item.split())

@@ -148,19 +148,36 @@ class Items:
         equal = {shift: self._equal(own, doc, item, shift, kind) for shift in shifts}
         best = (0, False)
         for start in sorted(shifts):
-            near = [shift for shift in range(start, start + (end - begin) // 5 + 1) if shift in equal]
-            if np.logical_or.reduce([equal[shift] for shift in near]).sum() < COVERED * (end - begin):
+            near = range(start, start + (end - begin) // 5 + 1)
+            if np.logical_or.reduce([equal[shift] for shift in near if shift in equal]).sum() < COVERED * (end - begin):
                 continue
-            covered, pairs = np.zeros(end - begin, bool), set()
-            for shift in near:
-                covered |= equal[shift]
-                at = np.flatnonzero(equal[shift] & slots) + begin
-                pairs |= set(zip(*(x.tolist() for x in (self.templates.values[at], self.templates.words[at], own.words[at + shift])), strict=True))
+            at = self._placed(own, doc, item, near, kind)
+            covered = at >= 0
+            pairs = set(zip(*(x.tolist() for x in (self.templates.values[begin:end][covered & slots], self.templates.words[begin:end][covered & slots], own.words[at[covered & slots]])), strict=True))
             consistent = len({x[:2] for x in pairs}) == len(pairs) == len({(x[0], x[2]) for x in pairs})
             if consistent:
                 best = max(best, (int(covered.sum()), all(x[1] == x[2] for x in pairs)))
         return best
 
+    def _placed(self, own: Templates, doc: int, item: int, shifts: range, kind: str) -> np.ndarray:
+        """One place in the text for each of the item's words, in order; -1 for words that it lacks.
+
+        Unchanged words are placed before those that only share a template,
+        and earlier shifts before later ones. So a phrase that an item
+        repeats isn't taken for its neighbour.
+        """
+        begin, end = (int(x) for x in self.templates.offsets[item:item + 2])
+        words, at = np.arange(begin, end), np.full(end - begin, -1)
+        for by in dict.fromkeys(("words", kind)):
+            for shift in shifts:
+                if (at >= 0).all():
+                    return at
+                before = np.maximum.accumulate(at)
+                after = np.minimum.accumulate(np.where(at < 0, np.iinfo(at.dtype).max, at)[::-1])[::-1]
+                free = (at < 0) & (words + shift > before) & (words + shift < after)
+                at = np.where(free & self._equal(own, doc, item, shift, by), words + shift, at)
+        return at
+
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that documents contain, re-parameterised ones included.
