@@ -141,6 +141,28 @@ def test_segments_are_maximal():
     assert toxicity.segments(np.array([])) == []
 
 
+def test_later_toxic_passages_are_found():
+    weights = dict.fromkeys(prose(8, 5000), -toxicity.DRIFT) | {"zorgle": 3.0, "blarg": 2.0}
+    text = [w for k in range(6) for w in ["zorgle", *prose(k, 100)]] + ["zorgle"] * 4 + prose(9, 300) + ["zorgle", "blarg"] * 8
+    found = [(a, b, round(score, 6)) for a, b, score in toxicity.passages(text, weights)]
+    assert found[-2:] == [(606, 609, 12.0), (910, 925, 25.0)]
+
+
+def test_best_stretch_equals_brute_force():
+    import numpy as np
+
+    rng = random.Random(3)
+    for _ in range(30):
+        words = [rng.choice("aaabcdefgh") for _ in range(60)]
+        weights = {w: {"a": 1.0, "b": 2.5, "c": -2.0}.get(w, -toxicity.DRIFT) for w in "abcdefgh"}
+        want = 0.0
+        for i in range(60):
+            for j in range(i + 1, 61):
+                uses = Counter(words[i:j])
+                want = max(want, sum(weights[w] * n if weights[w] < 0 else weights[w] * min(n, 5) - toxicity.DRIFT * max(0, n - 5) for w, n in uses.items()))
+        assert toxicity._best_stretch(words, np.array([weights[w] for w in words])) == pytest.approx(want)
+
+
 @pytest.mark.parametrize("least", [0, 10_000_000])
 def test_archives_round_trip(spark, least):
     html = [f"<p>{' '.join(prose(i % 40, 50))}</p>" for i in range(100)] + [None, "", "é\r\n\r\n"]

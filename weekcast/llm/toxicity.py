@@ -5,7 +5,8 @@ texts. The counts behind it have a Dirichlet prior that is centred on the word's
 (its first letters), which in turn leans on a shorter one, so unseen
 forms of a known stem keep its weight and rare words stay near zero. A
 linear scan over the weights finds every segment that can't be extended
-or trimmed to score more. Scores of the best segments of clean texts
+or trimmed to score more. A segment's score is that of its best stretch, in
+which a word counts a few times at most. Scores of the best segments of clean texts
 follow an extreme-value distribution; it turns segment scores into
 expected chance counts, and the significant ones together give the
 text's probability.
@@ -14,7 +15,7 @@ text's probability.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -30,7 +31,7 @@ from weekcast.llm.words import normalised
 STEMS = (3, 4, 5, 6, 7)  # letters of the beginnings that words lean on
 PRIOR = 8.0  # words that a prior counts for
 RARE = 4  # units that occur less often say nothing
-REPEATS = 5  # a word counts so often in one text at most
+REPEATS = 5  # a word counts so often in one stretch of text, or in the counts of one text, at most
 ORDINARY = 1.0  # log-odds nearer to zero than this are noise
 DRIFT = 0.05  # taken from every word, so that ordinary text scores below zero
 CHANCE = 0.1  # significant passages are expected less often than this in a clean text
@@ -79,17 +80,6 @@ class _Weights(dict):
         return weight
 
 
-def word_scores(words: list[str], weights: _Weights) -> np.ndarray:
-    """Weight of every word; repeats of a toxic word beyond ``REPEATS`` count as ordinary."""
-    scores = np.fromiter(map(weights.__getitem__, words), float, len(words))
-    seen: Counter = Counter()
-    for i in np.flatnonzero(scores > 0).tolist():
-        seen[words[i]] += 1
-        if seen[words[i]] > REPEATS:
-            scores[i] = -DRIFT
-    return scores
-
-
 def segments(weights: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (first, last, score), from left to right."""
     total = np.cumsum(weights)
@@ -108,6 +98,31 @@ def segments(weights: np.ndarray) -> list[tuple[int, int, float]]:
     return [(a, b, after - before) for a, b, before, after in found]
 
 
+def _best_stretch(words: list[str], scores: np.ndarray) -> float:
+    """Highest score of a stretch in which repeats of a toxic word beyond ``REPEATS`` count as ordinary."""
+    at, total, best, uses = np.flatnonzero(scores > 0), np.cumsum(scores), 0.0, defaultdict(deque)
+    before = scores[at] - total[at]  # added to the sum so far, the score of the stretch from each toxic word on
+    for i, place in enumerate(at.tolist()):
+        latest = uses[words[place]]
+        latest.append(i)
+        if len(latest) > REPEATS:  # stretches that hold more uses count the latest ones
+            before[:latest.popleft() + 1] -= scores[place] + DRIFT
+        best = max(best, float(total[place] + before[:i + 1].max()))
+    return best
+
+
+def passages(words: list[str], weights: _Weights) -> list[tuple[int, int, float]]:
+    """Maximal scoring segments of a text (first, last, score), repeats damped in the scores only."""
+    scores, found = np.fromiter(map(weights.__getitem__, words), float, len(words)), []
+    for a, b, score in segments(scores):
+        if b - a >= REPEATS:
+            own = words[a:b + 1]
+            if max(Counter(own[i] for i in np.flatnonzero(scores[a:b + 1] > 0).tolist()).values()) > REPEATS:
+                score = _best_stretch(own, scores[a:b + 1])
+        found.append((a, b, score))
+    return found
+
+
 @dataclass
 class ToxicityModel:
     """Counts in toxic and clean texts by word unit, and the calibration of segment scores."""
@@ -195,7 +210,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_S
             scores = []
             for own, label in zip(words, toxic, strict=True):
                 weights = _Weights(model.counts, model.base, _unit_counts(own), label)
-                scores.append([s for *_, s in segments(word_scores(own, weights))])
+                scores.append([s for *_, s in passages(own, weights)])
             yield pa.RecordBatch.from_pydict({"toxic": pa.array(toxic, pa.int32()), "n": pa.array(map(len, words), pa.int64()), "scores": pa.array(scores, pa.list_(pa.float64()))})
 
     rows = sample.mapInArrow(held, "toxic int, n long, scores array<double>").toPandas()
@@ -228,7 +243,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
         evidence, found = [], []
         for text in texts:
             words = normalised(text).decode().split()
-            total, rare = model.evidence(segments(word_scores(words, weights)), max(1, len(words)))
+            total, rare = model.evidence(passages(words, weights), max(1, len(words)))
             evidence.append(total)
             found.append([dict(zip(("first", "last", "score", "chance"), x, strict=True)) for x in rare])
         return pd.DataFrame({"score": model.probability(np.array(evidence, float)), "passages": found})
