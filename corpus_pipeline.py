@@ -28,15 +28,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of every near-duplicate class."""
+    """The first document of every near-duplicate class, once; documents without an id have no class and stay."""
     first = near_dedup.near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = decontamination.find_benchmark_items(docs, queries.table(spark, data_dir, "benchmark"))
-    return docs.join(stored(found.select("doc_id").distinct(), "contaminated"), "doc_id", "left_anti")
+    keyed = docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))  # documents without an id are told apart by their text
+    found = decontamination.find_benchmark_items(keyed.select(F.col("key").alias("doc_id"), "text"), queries.table(spark, data_dir, "benchmark"))
+    contaminated = stored(found.select(F.col("doc_id").alias("key")).distinct(), "contaminated")
+    return keyed.join(contaminated, "key", "left_anti").drop("key")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from weekcast.llm import decontamination, license_scan, line_dedup, line_quality, mixing, near_dedup, phrase_dedup, token_counts, toxicity, warc
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -251,3 +252,15 @@ def test_questions_with_repeated_phrases_are_found():
     got = benchmark_hits(item, item, f"Before. {changed} E) 80 meters per second", longer, shorter, clash)
     assert [(doc, differs) for doc, _, differs in got] == [(0, False), (1, True), (2, False), (3, False)]
     assert got[0][1] == len(item.split())
+
+
+def test_pipeline_keeps_documents_without_id_and_one_of_repeated_rows(spark, tmp_path):
+    item = "How many apples does a farmer with two large orchards pick in one week?"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = [" ".join(prose(i, 60)) for i in range(3)]
+    made = [(0, texts[0]), (0, texts[0]), (1, texts[0]), (2, texts[1]), (None, texts[2]), (None, f"Before. {item}"), (3, item)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, kept.collect())) == Counter([made[0], *made[3:]])
+    clean = corpus_pipeline.drop_benchmark_items(spark, kept, str(tmp_path))
+    assert Counter(map(tuple, clean.collect())) == Counter([made[0], made[3], made[4]])
