@@ -58,6 +58,17 @@ def test_passages_equal_brute_force(docs, group_chars):
     assert sum(x[1] for x in want.values()) > 600
 
 
+def test_a_shard_sends_one_of_equal_windows():
+    import numpy as np
+    import pyarrow as pa
+
+    text = " ".join(prose(12, 20))
+    docs = pa.table({"doc_id": pa.array(range(50), pa.int64()), "text": [text] * 50, "shard": pa.array([0] * 50, pa.int32())})
+    recurring = phrase_dedup._confirm(pa.Table.from_batches(phrase_dedup._propose(1, 20)(docs.to_batches())))
+    rows = phrase_dedup._locate(1, 20)(docs, recurring).to_pylist()
+    assert [np.frombuffer(r["docs"], "<i8").tolist() for r in rows] == [[0], list(range(1, 50))]
+
+
 def test_near_duplicates_share_a_class(docs):
     got = {r.doc_id: r for r in near_dedup.near_duplicate_classes(docs).collect()}
     assert [got[i].class_id for i in range(8)] == [0, 0, 0, 3, 4, 5, 5, 5]

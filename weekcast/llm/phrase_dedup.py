@@ -17,7 +17,7 @@ is sharded twice, by phrase and by document:
 
 Hashes travel packed in arrays, and each task first settles the repeats
 among its own documents, so a passage that very many documents share
-sends one entry per task and not one per document. Groups are sized by
+is compared once per shard and not once per document. Groups are sized by
 the text they cover: more text gives more groups, not larger ones.
 """
 
@@ -165,7 +165,7 @@ def _spelled(words: np.ndarray) -> str:
 def _locate(groups: int, window: int):
     def run(docs: pa.Table, recurring: pa.Table) -> pa.Table:
         """Stream the documents of a shard through the automaton of its recurring phrases."""
-        known, rows = np.sort(_unpack(recurring.column("phrases"), "<u8")), []
+        known, found = np.sort(_unpack(recurring.column("phrases"), "<u8")), []
         for part in slices(docs.sort_by("doc_id")) if len(known) else ():
             words, offsets, phrases, places = _proposed(_texts(part), window)
             at = np.minimum(np.searchsorted(known, phrases), len(known) - 1)
@@ -188,26 +188,33 @@ def _locate(groups: int, window: int):
             starts = np.flatnonzero((np.cumsum(near[:-1]) > 0) & inside(offsets, window, n))
             high, low = window_hashes(words, window)[starts], window_hashes(mix(words), window)[starts]
             doc = np.searchsorted(offsets, starts, "right") - 1
-            ids, starts, shard = part.column("doc_id").to_numpy()[doc], starts - offsets[doc], part.column("shard")[0].as_py()
-            rows += [(b, shard, *packed) for b, *packed in _by_bucket(high, groups, (high, "<u8"), (low, "<u8"), (ids, "<i8"), (starts, "<i4"))]
+            found.append((high, low, part.column("doc_id").to_numpy()[doc], starts - offsets[doc]))
+        rows = []
+        if found:
+            high, low, ids, starts = (np.concatenate(x) for x in zip(*found, strict=True))
+            first, later = _later(high, low, ids, starts) if len(high) else (np.empty(0, np.int64),) * 2
+            shard = docs.column("shard")[0].as_py()
+            rows = [(b, shard, *packed) for b, *packed in _by_bucket(high[first], groups, (high[first], "<u8"), (low[first], "<u8"), (ids[first], "<i8"), (starts[first], "<i4"))]
+            if len(later):  # a bucket of the shard's own
+                rows.append((groups + shard, shard, b"", b"", _pack(ids[later], "<i8"), _pack(starts[later], "<i4")))
         return pa.Table.from_batches([_batch(rows, _WINDOW_ROWS)], _WINDOW_ROWS)
     return run
 
 
 def _later(high: np.ndarray, low: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the windows by content and place, and which of them have an earlier equal one."""
+    """The first window of each content, and all windows that have an earlier equal one."""
     order = np.lexsort((starts, docs, low, high))
     new = np.concatenate([[True], (high[order][1:] != high[order][:-1]) | (low[order][1:] != low[order][:-1])])
     first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    return order, (docs[order] != docs[first]) | (starts[order] != starts[first])
+    return order[new], order[(docs[order] != docs[first]) | (starts[order] != starts[first])]
 
 
 def _settle(table: pa.Table) -> pa.Table:
     """The windows of one bucket that also start earlier, for each shard of documents."""
     high, low, docs, starts = (_unpack(table.column(c), k) for c, k in (("high", "<u8"), ("low", "<u8"), ("docs", "<i8"), ("starts", "<i4")))
     shards = np.repeat(table.column("shard").to_numpy(), [len(x) // 8 for x in table.column("docs").to_pylist()])
-    order, later = _later(high, low, docs, starts)
-    own = order[later]
+    # windows without a hash are known to be repeats
+    own = _later(high, low, docs, starts)[1] if len(high) else np.arange(len(docs))
     own = own[np.argsort(shards[own], kind="stable")]
     rows = [(int(shards[own[a]]), _pack(docs[own[a:b]], "<i8"), _pack(starts[own[a:b]], "<i4")) for a, b in _runs(shards[own])]
     return pa.Table.from_batches([_batch(rows, _LATER_ROWS)], _LATER_ROWS)
