@@ -58,6 +58,16 @@ def test_passages_equal_brute_force(docs, group_chars):
     assert sum(x[1] for x in want.values()) > 600
 
 
+def test_phrases_are_spelled_from_their_hashes():
+    from weekcast.llm.words import word_hashes
+
+    words = word_hashes([" ".join(prose(13, 50)).encode()])[0]
+    text = phrase_dedup._spelled(words >> (64 - phrase_dedup.CODE))
+    size = phrase_dedup.LETTERS
+    want = [text[i * size:(i + phrase_dedup.PHRASE) * size] for i in range(46)]
+    assert list(phrase_dedup._spelled_phrases(phrase_dedup._phrase_hashes(words))) == want
+
+
 def test_a_shard_sends_one_of_equal_windows():
     import numpy as np
     import pyarrow as pa

@@ -9,8 +9,8 @@ is sharded twice, by phrase and by document:
    that equal windows propose an equal phrase. Grouping the phrases'
    hashes confirms which of them recur anywhere.
 2. Each shard of documents compiles the recurring phrases it holds into
-   an Aho-Corasick automaton over words and streams its documents through
-   it. Only windows around a located phrase can be repeats; they are
+   one Aho-Corasick automaton over words and streams all its documents
+   through it. A phrase's hash can be turned back into its spelling. Only windows around a located phrase can be repeats; they are
    hashed to 128 bits.
 3. Grouping those windows by hash finds the later occurrences, whose
    words are removed from the documents.
@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.llm.words import inside, mix, slices, window_hashes, word_hashes
+from weekcast.llm.words import inside, mix, slices, unmix, window_hashes, word_hashes
 
 WINDOW = 20
 PHRASE = 5
@@ -40,7 +40,8 @@ GROUP_CHARS = 12_000_000  # characters of text behind one group of hashes or doc
 
 _PHRASES = "bucket int, phrases binary, shards binary, twice binary"
 _WINDOWS = "bucket int, shard int, high binary, low binary, docs binary, starts binary"
-LETTERS = 4  # characters that stand for a word; few distinct ones keep the automaton's branches short
+LETTERS = 3  # characters that stand for a word; few distinct ones keep the automaton's branches short
+CODE = 4 * LETTERS  # bits of a word's hash behind them; those of a phrase fit into 64
 
 
 def _pack(array: np.ndarray, dtype) -> bytes:
@@ -84,6 +85,15 @@ def _chosen(phrases: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(wide == phrases)
 
 
+def _phrase_hashes(words: np.ndarray) -> np.ndarray:
+    """Hash of the phrase at each position, made of its words' codes alone."""
+    n, codes = max(0, len(words) - PHRASE + 1), words >> np.uint64(64 - CODE)
+    packed = np.zeros(n, np.uint64)
+    for k in range(PHRASE):
+        packed = packed << np.uint64(CODE) | codes[k:n + k]
+    return mix(packed)
+
+
 def _texts(batch: pa.RecordBatch | pa.Table) -> list[bytes]:
     return [x or b"" for x in batch.column("text").cast(pa.binary()).to_pylist()]
 
@@ -91,7 +101,7 @@ def _texts(batch: pa.RecordBatch | pa.Table) -> list[bytes]:
 def _proposed(texts: list[bytes], window: int):
     """Words of the texts and the phrases they propose: (hashes, offsets, phrase hashes, positions)."""
     words, offsets = word_hashes(texts)
-    phrases = window_hashes(words, PHRASE)
+    phrases = _phrase_hashes(words)
     ids, places = [], []
     for a, b in zip(offsets[:-1], offsets[1:], strict=True):
         if b - a >= window:
@@ -156,30 +166,34 @@ def _confirm(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_batch(rows, _SHARD_ROWS)], _SHARD_ROWS)
 
 
-def _spelled(words: np.ndarray) -> str:
-    """``LETTERS`` characters for each word; equal words are spelled alike."""
-    codes = (words[:, None] >> (np.uint64(44) + np.arange(LETTERS, dtype=np.uint64) * np.uint64(5))) & np.uint64(31)
-    return (codes.astype(np.uint8) + np.uint8(64)).tobytes().decode("ascii")
+def _spelled(codes: np.ndarray) -> str:
+    """``LETTERS`` characters for each word code."""
+    letters = (codes[:, None] >> (np.arange(LETTERS, dtype=np.uint64) * np.uint64(4))) & np.uint64(15)
+    return (letters.astype(np.uint8) + np.uint8(64)).tobytes().decode("ascii")
+
+
+def _spelled_phrases(phrases: np.ndarray) -> Iterator[str]:
+    """The spelling of each phrase, from its hash."""
+    packed = unmix(phrases)
+    codes = (packed[:, None] >> (np.arange(PHRASE - 1, -1, -1, dtype=np.uint64) * np.uint64(CODE))) & np.uint64((1 << CODE) - 1)
+    text, size = _spelled(codes.ravel()), PHRASE * LETTERS
+    return (text[i:i + size] for i in range(0, len(text), size))
 
 
 def _locate(groups: int, window: int):
     def run(docs: pa.Table, recurring: pa.Table) -> pa.Table:
         """Stream the documents of a shard through the automaton of its recurring phrases."""
-        known, found = np.sort(_unpack(recurring.column("phrases"), "<u8")), []
+        known, found = np.unique(_unpack(recurring.column("phrases"), "<u8")), []
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for phrase in _spelled_phrases(known):
+            automaton.add_word(phrase)
+        automaton.make_automaton()
         for part in slices(docs.sort_by("doc_id")) if len(known) else ():
-            words, offsets, phrases, places = _proposed(_texts(part), window)
-            at = np.minimum(np.searchsorted(known, phrases), len(known) - 1)
-            places = places[known[at] == phrases] if len(phrases) else places
-            if not len(places):
+            words, offsets = word_hashes(_texts(part))
+            if len(words) < window:
                 continue
-            text, automaton = _spelled(words), ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-            for p in places.tolist():
-                automaton.add_word(text[p * LETTERS:(p + PHRASE) * LETTERS])
-            automaton.make_automaton()
-            # a document that proposes no recurring phrase has no repeated window
-            stream = np.unique(np.searchsorted(offsets, places, "right") - 1)
-            begins = [(int(offsets[i]) * LETTERS, int(offsets[i + 1]) * LETTERS) for i in stream]
-            ends = np.fromiter((a + end for a, b in begins for end, _ in automaton.iter(text[a:b])), np.int64)
+            text, bounds = _spelled(words >> np.uint64(64 - CODE)), (offsets * LETTERS).tolist()
+            ends = np.fromiter((a + end for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b - a >= window * LETTERS for end, _ in automaton.iter(text[a:b])), np.int64)
             ends = ends[ends % LETTERS == LETTERS - 1] // LETTERS
             n = len(words) - window + 1
             near = np.zeros(n + 1, np.int32)  # windows that hold the located phrase
