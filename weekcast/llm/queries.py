@@ -12,12 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import decontamination, license_scan, line_dedup, line_quality, mixing, near_dedup, phrase_dedup, token_counts, toxicity, warc
+from weekcast.llm import decontamination, hard_negatives, license_scan, line_dedup, line_quality, mixing, near_dedup, periodic_runs, phrase_dedup, token_counts, toxicity, warc
 
 # Target weights of the training mix. The crawl is the largest source; the others are curated collections.
 CRAWL = "src0"
 MIX_WEIGHTS = {"domain": {"crawl": 0.3, "curated": 0.7}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
 TOXIC = 0.3  # score from which a document counts as toxic
+ANCHOR_STEP = 50  # one embedding in so many is an anchor
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -91,3 +92,19 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality figures and verdict of every document."""
     return line_quality.quality(table(spark, data_dir, "documents"))
+
+
+def run_figures(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each text, the one that repeats most often, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(docs)
+    ranked = F.transform("runs", lambda r: F.struct((-r.length / r.period).alias("repeats"), r.start.alias("start"), r.period.alias("period"), r.length.alias("length")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("most", F.array_min(ranked)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def anchor_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every row whose id is divisible by ``ANCHOR_STEP``, among all rows."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % ANCHOR_STEP == 0)
