@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.llm import decontamination, hard_negatives, license_scan, line_dedup, line_quality, mixing, near_dedup, periodic_runs, phrase_dedup, token_counts, toxicity, warc
+from weekcast.llm import decontamination, hard_negatives, license_scan, line_dedup, line_quality, mixing, near_dedup, periodic_runs, phrase_dedup, recurrent_lm, token_counts, toxicity, warc
 
 # Target weights of the training mix. The crawl is the largest source; the others are curated collections.
 CRAWL = "src0"
@@ -108,3 +108,12 @@ def run_figures(docs: DataFrame) -> DataFrame:
 def anchor_negatives(vectors: DataFrame) -> DataFrame:
     """Hard negatives of every row whose id is divisible by ``ANCHOR_STEP``, among all rows."""
     return hard_negatives.hard_negatives(vectors, F.col("vec_id") % ANCHOR_STEP == 0)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-likelihood of every document under a language model that has not seen a fifth of them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    model = recurrent_lm.train(docs.where(~unseen))
+    return recurrent_lm.log_likelihoods(docs, model).select(
+        "doc_id", unseen.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
