@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.operators.aggregation import WEEK
+from weekcast.sources.versioned import VersionedStore
 
 TRAIN = "train"
 VALIDATION = "validation"
@@ -71,6 +72,12 @@ def write_snapshot(split: DataFrame, path: str, split_date) -> None:
     )
 
 
+def replace_snapshot(split: DataFrame, store: VersionedStore, split_date) -> None:
+    """Store one split date's rows in place of those of an earlier run;
+    other split dates stay as they are."""
+    store.publish(snapshots=(split.withColumn("split_date", F.lit(as_date(split_date))), "split_date"))
+
+
 def read_snapshot_pair(spark: SparkSession, path: str, current_date, days: int = 7,
                        subset: str = VALIDATION) -> DataFrame:
     """Validation rows of ``current_date`` (side 'current') and of

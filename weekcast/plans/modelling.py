@@ -134,11 +134,17 @@ def trial_scores(spark: SparkSession, frame: DataFrame, trials, parallelism: int
 
 def run_search(spark: SparkSession, data_dir: str, n_trials: int = 15, seed: int = mdl.SEARCH_SEED,
                split_date=weekly.DEFAULT_SPLIT, parallelism: int | None = None):
+    """``search_frame`` on the modelled segment's split."""
+    return search_frame(spark, split_frame(spark, data_dir, split_date), n_trials, seed, parallelism)
+
+
+def search_frame(spark: SparkSession, frame: DataFrame, n_trials: int = 15, seed: int = mdl.SEARCH_SEED,
+                 parallelism: int | None = None):
     """Fit all trials, save each model, and return (settings, pairs).
 
     Trials are independent fits; by default as many run at once as the
-    cluster has task slots, up to the number of trials."""
-    frame = split_frame(spark, data_dir, split_date)
+    cluster has task slots, up to the number of trials. Each gets a new
+    run id."""
     trials = mdl.draw_trials(n_trials, seed)
     models, roles, pairs = trial_scores(spark, frame, trials, parallelism)
     root = work_dir(spark, "tuning", fresh=True)
@@ -147,8 +153,8 @@ def run_search(spark: SparkSession, data_dir: str, n_trials: int = 15, seed: int
     with ThreadPoolExecutor(max_workers=slots) as pool:
         list(pool.map(lambda mp: mdl.save_model(spark, mp[0], roles, mp[1]), zip(models, paths)))
     settings = spark.createDataFrame(
-        [(i, d, it, ml, paths[i - 1]) for i, (d, it, ml) in enumerate(trials, start=1)],
-        TRIAL_SCHEMA + ", model_uri string",
+        [(i, d, it, ml, paths[i - 1], uuid.uuid4().hex) for i, (d, it, ml) in enumerate(trials, start=1)],
+        TRIAL_SCHEMA + ", model_uri string, run_id string",
     )
     return settings, pairs.persist()
 
@@ -176,13 +182,9 @@ def run_log_path(spark: SparkSession) -> str:
 
 def log_runs(spark: SparkSession, settings: DataFrame, pairs: DataFrame,
              split_date=weekly.DEFAULT_SPLIT, path: str | None = None) -> DataFrame:
-    """Append one row per (run, scope, metric) to the run log; each trial
-    gets a new run id. Returns this call's rows."""
+    """Append one row per (run, scope, metric) to the run log. Returns
+    this call's rows."""
     path = path or run_log_path(spark)
-    run_ids = spark.createDataFrame(
-        [(r["trial"], uuid.uuid4().hex) for r in settings.select("trial").collect()],
-        "trial int, run_id string",
-    )
     overall = ev.error_metrics(pairs, ["trial"]).withColumn("scope", F.lit("overall"))
     by_cat = ev.error_metrics(pairs, ["trial", CATEGORY]).withColumnRenamed(CATEGORY, "scope")
     metrics = overall.unionByName(by_cat).select(
@@ -193,7 +195,7 @@ def log_runs(spark: SparkSession, settings: DataFrame, pairs: DataFrame,
         )).alias("m"),
     )
     rows = (
-        metrics.join(settings, "trial").join(F.broadcast(run_ids), "trial")
+        metrics.join(settings, "trial")
         .select(
             "run_id", F.lit(spl.as_date(split_date)).alias("split_date"), "trial", "depth",
             "iterations", "min_data_in_leaf", "scope", F.col("m.metric").alias("metric"),
@@ -201,7 +203,7 @@ def log_runs(spark: SparkSession, settings: DataFrame, pairs: DataFrame,
         )
     )
     rows.write.mode("append").parquet(path)
-    ids = [r["run_id"] for r in run_ids.collect()]
+    ids = [r["run_id"] for r in settings.select("run_id").collect()]
     return spark.read.parquet(path).where(F.col("run_id").isin(ids))
 
 
@@ -210,18 +212,22 @@ def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_runs(spark, settings, pairs)
 
 
-def best_run(spark: SparkSession, data_dir: str, experiment: str = EXPERIMENT) -> DataFrame:
+def best_of(runs: DataFrame, experiment: str, ties=("run_id",)) -> DataFrame:
     """The run of ``experiment`` with the lowest hold-out RMSE (ties to
-    the smallest run id): a bounded top-1."""
-    runs = tables.tuning_runs(spark, data_dir)
+    the smallest values of ``ties``): a bounded top-1."""
     return (
         runs.where((F.col("experiment_name") == experiment) & F.col("rmse").isNotNull())
-        .orderBy(F.asc("rmse"), F.asc("run_id"))
+        .orderBy(F.asc("rmse"), *ties)
         .limit(1)
         .select("run_id", "split_date", "rmse", "mape", "model_uri")
     )
 
 
+def best_run(spark: SparkSession, data_dir: str, experiment: str = EXPERIMENT) -> DataFrame:
+    """The best run of ``experiment`` in the stored run log."""
+    return best_of(tables.tuning_runs(spark, data_dir), experiment)
+
+
 def score_table(spark: SparkSession, model_path: str, features: DataFrame, out_path: str) -> DataFrame:
     """Load a saved model, check the input, write unrounded predictions."""
     model, schema = mdl.load_model(spark, model_path)

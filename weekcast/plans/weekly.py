@@ -23,10 +23,13 @@ N_CATEGORIES = 5
 N_CITIES = 1
 
 
-def enriched_lines(spark: SparkSession, data_dir: str, **kwargs) -> DataFrame:
-    """The order-lines table built from the raw tables in ``data_dir``."""
-    return prep.order_lines_table(tables.raw_tables(spark, data_dir),
-                                  tables.holidays(spark, data_dir), **kwargs)
+def enriched_lines(spark: SparkSession, data_dir: str, orders: DataFrame | None = None, **kwargs) -> DataFrame:
+    """The order-lines table built from the raw tables in ``data_dir``,
+    with ``orders`` in place of the stored order headers if given."""
+    raw = tables.raw_tables(spark, data_dir)
+    if orders is not None:
+        raw["orders"] = orders
+    return prep.order_lines_table(raw, tables.holidays(spark, data_dir), **kwargs)
 
 
 def top_values(df: DataFrame, col: str, n: int) -> DataFrame:
