@@ -3,7 +3,8 @@
 Rows need a prediction and a target; error = prediction - target and
 the absolute percentage error is defined only where the target is not
 0. Statistics are grouped aggregates per side (and week), quantiles are
-exact interpolated percentiles (position p * (n - 1)).
+exact interpolated percentiles (position p * (n - 1)) that no single
+task sorts all errors for.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekcast.functions import stats
+from weekcast.operators.quantiles import exact_quantiles
 
 
 def scored_rows(frames: DataFrame) -> DataFrame:
@@ -73,19 +75,14 @@ def error_distribution(frames: DataFrame, bins: int = 10, side: str = "side") ->
 def error_normality(frames: DataFrame, side: str = "side") -> DataFrame:
     """Error percentiles 1..99 beside those of a normal distribution
     with the errors' mean and sample standard deviation."""
-    ks = list(range(1, 100))
-    z = F.array(*[F.lit(stats.normal_quantile(k / 100.0)) for k in ks])
-    per_side = scored_rows(frames).groupBy(side).agg(
-        F.percentile(F.col("error"), [k / 100.0 for k in ks]).alias("q"),
-        F.avg("error").alias("mu"), F.stddev_samp("error").alias("sd"),
-    )
-    return per_side.select(
-        side, "mu", "sd",
-        F.posexplode(F.arrays_zip(F.col("q").alias("q"), z.alias("z"))).alias("i", "p"),
-    ).select(
-        side, (F.col("i") + 1).cast("int").alias("percentile"),
-        F.col("p.q").cast("double").alias("error_quantile"),
-        (F.col("mu") + F.col("sd") * F.col("p.z")).alias("normal_quantile"),
+    rows = scored_rows(frames)
+    normal = F.create_map(*[F.lit(x) for k in range(1, 100) for x in (k, stats.normal_quantile(k / 100.0))])
+    spread = rows.groupBy(side).agg(F.avg("error").alias("mu"), F.stddev_samp("error").alias("sd"))
+    percentile = F.round(F.col("share") * 100).cast("int")
+    found = exact_quantiles(rows, [side], "error", [k / 100.0 for k in range(1, 100)]).withColumn("percentile", percentile)
+    return found.join(F.broadcast(spread), side).select(
+        side, "percentile", F.col("quantile").alias("error_quantile"),
+        (F.col("mu") + F.col("sd") * normal[F.col("percentile")]).alias("normal_quantile"),
     )
 
 
@@ -93,7 +90,8 @@ def error_bias(frames: DataFrame, low: float = 0.05, high: float = 0.95, side: s
     """Under-, majority- and over-predicted groups split at the error
     quantiles ``low`` and ``high`` of each side."""
     rows = scored_rows(frames)
-    cuts = rows.groupBy(side).agg(F.percentile(F.col("error"), [low, high]).alias("_q"))
+    cuts = exact_quantiles(rows, [side], "error", [low, high]).groupBy(side).agg(
+        F.array(F.min("quantile"), F.max("quantile")).alias("_q"))
     grouped = rows.join(F.broadcast(cuts), side).withColumn(
         "error_group",
         F.when(F.col("error") <= F.col("_q")[0], "under")
