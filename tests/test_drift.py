@@ -143,12 +143,12 @@ def test_quality_reports(spark):
     assert len(norm) == 99 and math.isclose(norm[49].error_quantile, 0.0)
 
 
-def test_ecdf_over_many_value_ranges(spark):
+def test_ecdf_over_many_slices(spark):
     rng = random.Random(11)
-    # made-up continuous samples: every value distinct, so all ranges are used
+    # made-up continuous samples: every value distinct, so many slices are used
     ref = [rng.uniform(0, 100) for _ in range(1500)]
     cur = [rng.uniform(10, 120) for _ in range(900)]
     counts, summary = inputs(frames(spark, ref, cur), ["x"])
-    s = drift.ecdf_stats(counts, summary, buckets=16).first()
+    s = drift.ecdf_stats(counts, summary).first()
     assert math.isclose(s.ks_statistic, brute_ks(ref, cur), rel_tol=1e-9)
     assert math.isclose(s.wasserstein, brute_wasserstein(ref, cur), rel_tol=1e-9)

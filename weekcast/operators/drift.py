@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcast.functions import stats
+from weekcast.operators.quantiles import value_slice
 
 REFERENCE = "reference"
 CURRENT = "current"
@@ -112,75 +113,31 @@ def _with_summary(counts: DataFrame, summary: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(summary.drop("numeric")), "column_name")
 
 
-# Distinct values of one column that one task sorts in a single window;
-# columns beyond it are cut into ranges of about this many values.
-VALUES_PER_TASK = 1_000_000
-MAX_RANGES = 4096
-
-
-def ecdf_stats(counts: DataFrame, summary: DataFrame, buckets: int | None = None) -> DataFrame:
+def ecdf_stats(counts: DataFrame, summary: DataFrame) -> DataFrame:
     """KS statistic and Wasserstein distance per numeric column.
 
     Empirical distribution functions come from running sums over the
     column's distinct values in order; the area between them is summed
-    over the gaps to the next distinct value.
-
-    While every column has at most ``VALUES_PER_TASK`` distinct values,
-    one window per column does this. Beyond that, so that one column's
-    values are not all sorted in one task, each column's values are cut
-    into ``buckets`` ranges at approximate quantiles of its distinct
-    values: running sums run per (column, range), and each range adds
-    the totals of the ranges before it, taken from a table of one row
-    per range. The choice reads the largest distinct count from the
-    summary, one row per column.
+    over the gaps to the next distinct value. So that no task has to sort
+    all values of a column, the sums run within slices of the value range;
+    each slice adds the totals of those before it.
     """
-    if buckets is None:
-        widest = summary.where(F.col("numeric")).agg(F.max("d_all")).first()[0] or 0
-        if widest <= VALUES_PER_TASK:
-            return _ecdf_single_window(counts, summary)
-        buckets = min(MAX_RANGES, -(-widest // VALUES_PER_TASK) * 4)
     num = _with_summary(counts.where(F.col("numeric")), summary).where(F.col("both_sides")).select(
-        "column_name", "num", "c_r", "c_c", "n_r", "n_c"
+        "column_name", "num", "c_r", "c_c", "n_r", "n_c", value_slice("num").alias("_slice")
     )
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = num.groupBy("column_name").agg(
-        F.array_distinct(F.percentile_approx("num", probs, 10 * buckets)).alias("_cuts"))
-    ranged = num.join(F.broadcast(cuts), "column_name").withColumn(
-        "_range", F.size(F.filter("_cuts", lambda b: b < F.col("num")))
-    ).drop("_cuts")
-    per_range = Window.partitionBy("column_name").orderBy("_range")
-    ranges = ranged.groupBy("column_name", "_range").agg(
-        F.sum("c_r").alias("_r_tot"), F.sum("c_c").alias("_c_tot"), F.min("num").alias("_lo")
+    along = Window.partitionBy("column_name").orderBy("_slice")
+    slices = num.groupBy("column_name", "_slice").agg(
+        F.sum("c_r").alias("_r"), F.sum("c_c").alias("_c"), F.min("num").alias("_first")
     ).select(
-        "column_name", "_range",
-        F.coalesce(F.sum("_r_tot").over(per_range.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_r_off"),
-        F.coalesce(F.sum("_c_tot").over(per_range.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_c_off"),
-        F.lead("_lo").over(per_range).alias("_next_lo"),
-    )
-    w = Window.partitionBy("column_name", "_range").orderBy("num")
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gaps = ranged.join(F.broadcast(ranges), ["column_name", "_range"]).select(
-        "column_name",
-        F.abs((F.col("_r_off") + F.sum("c_r").over(run)) / F.col("n_r")
-              - (F.col("_c_off") + F.sum("c_c").over(run)) / F.col("n_c")).alias("gap"),
-        (F.coalesce(F.lead("num").over(w), F.col("_next_lo")) - F.col("num")).alias("width"),
-    )
-    return gaps.groupBy("column_name").agg(
-        F.max("gap").alias("ks_statistic"),
-        F.sum(F.coalesce(F.col("gap") * F.col("width"), F.lit(0.0))).alias("wasserstein"),
+        "column_name", "_slice", (F.sum("_r").over(along) - F.col("_r")).alias("_r_before"),
+        (F.sum("_c").over(along) - F.col("_c")).alias("_c_before"), F.lead("_first").over(along).alias("_next"),
     )
-
-
-def _ecdf_single_window(counts: DataFrame, summary: DataFrame) -> DataFrame:
-    num = _with_summary(counts.where(F.col("numeric")), summary).where(F.col("both_sides"))
-    w = Window.partitionBy("column_name").orderBy("num")
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gaps = num.select(
+    w = Window.partitionBy("column_name", "_slice").orderBy("num")
+    gaps = num.join(slices, ["column_name", "_slice"]).select(
         "column_name",
-        F.abs(F.sum("c_r").over(run) / F.col("n_r") - F.sum("c_c").over(run) / F.col("n_c")).alias("gap"),
-        (F.lead("num").over(w) - F.col("num")).alias("width"),
+        F.abs((F.col("_r_before") + F.sum("c_r").over(w)) / F.col("n_r")
+              - (F.col("_c_before") + F.sum("c_c").over(w)) / F.col("n_c")).alias("gap"),
+        (F.coalesce(F.lead("num").over(w), F.col("_next")) - F.col("num")).alias("width"),
     )
     return gaps.groupBy("column_name").agg(
         F.max("gap").alias("ks_statistic"),

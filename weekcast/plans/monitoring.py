@@ -70,9 +70,17 @@ def stand_in_frames(pair: DataFrame) -> DataFrame:
     )
 
 
+def validation_sides(spark: SparkSession, data_dir: str, reference=REFERENCE_DATE, current=CURRENT_DATE) -> DataFrame:
+    """The rows of ``snapshot_pair`` straight from the model table, so that
+    a report computes only the columns it reads."""
+    labelled = feat.add_targets(weekly.build_features(spark, data_dir))
+    sides = [F.when(spl.subset_column(day) == spl.VALIDATION, side) for day, side in ((reference, "reference"), (current, "current"))]
+    return labelled.select("*", F.explode(F.array_compact(F.array(*sides))).alias("side"))
+
+
 def monitoring_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reference and current frames with a stand-in prediction."""
-    return stand_in_frames(snapshot_pair(spark, data_dir))
+    return stand_in_frames(validation_sides(spark, data_dir))
 
 
 def examined_columns(frames: DataFrame) -> list:
@@ -80,11 +88,13 @@ def examined_columns(frames: DataFrame) -> list:
 
 
 def drift_inputs(frames: DataFrame):
-    """(counts, summary, reference row count) of the frames."""
+    """(counts, summary, reference row count) of the frames; the tests read
+    the first two several times, so they are written."""
     cols = examined_columns(frames)
     types = dict(frames.dtypes)
-    counts = drift.value_counts(frames, cols).persist()
-    summary = drift.column_summary(counts, cols, {c: types[c] != "string" for c in cols}).persist()
+    out = work_dir(frames.sparkSession, "drift_inputs", fresh=True)
+    counts = weekly.write_table(drift.value_counts(frames, cols), f"{out}/counts")
+    summary = weekly.write_table(drift.column_summary(counts, cols, {c: types[c] != "string" for c in cols}), f"{out}/summary")
     ref_rows = frames.select(F.count_if(F.col("side") == drift.REFERENCE)).scalar()
     return counts, summary, ref_rows
 
@@ -93,38 +103,48 @@ def _frames(spark, data_dir):
     return monitoring_frames(spark, data_dir)
 
 
+def _written_frames(spark, data_dir):
+    return weekly.write_table(_frames(spark, data_dir), work_dir(spark, "monitoring_frames", fresh=True))
+
+
+def _predictions(spark, data_dir):
+    """Predictions and targets alone, written for reports that read them several times."""
+    frames = monitoring_frames(spark, data_dir).select("side", "prediction", "target")
+    return weekly.write_table(frames, work_dir(spark, "predictions", fresh=True))
+
+
 def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts, summary, ref_rows = drift_inputs(_frames(spark, data_dir))
+    counts, summary, ref_rows = drift_inputs(_written_frames(spark, data_dir))
     return drift.column_drift(counts, summary, ref_rows)
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts, summary, _ = drift_inputs(_frames(spark, data_dir))
+    counts, summary, _ = drift_inputs(_written_frames(spark, data_dir))
     return drift.ks_test(counts, summary)
 
 
 def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts, summary, _ = drift_inputs(_frames(spark, data_dir))
+    counts, summary, _ = drift_inputs(_written_frames(spark, data_dir))
     return drift.chi_square_test(counts, summary)
 
 
 def drift_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts, summary, _ = drift_inputs(_frames(spark, data_dir))
+    counts, summary, _ = drift_inputs(_written_frames(spark, data_dir))
     return drift.z_test(counts, summary)
 
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts, summary, _ = drift_inputs(_frames(spark, data_dir))
+    counts, summary, _ = drift_inputs(_written_frames(spark, data_dir))
     return drift.wasserstein_test(counts, summary)
 
 
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts, summary, _ = drift_inputs(_frames(spark, data_dir))
+    counts, summary, _ = drift_inputs(_written_frames(spark, data_dir))
     return drift.jensen_shannon_test(counts, summary)
 
 
 def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts, summary, ref_rows = drift_inputs(_frames(spark, data_dir))
+    counts, summary, ref_rows = drift_inputs(_written_frames(spark, data_dir))
     return drift.dataset_drift(drift.column_drift(counts, summary, ref_rows))
 
 
@@ -137,15 +157,15 @@ def error_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.error_distribution(_frames(spark, data_dir).persist())
+    return quality.error_distribution(_predictions(spark, data_dir))
 
 
 def error_normality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.error_normality(_frames(spark, data_dir))
+    return quality.error_normality(_predictions(spark, data_dir))
 
 
 def error_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.error_bias(_frames(spark, data_dir))
+    return quality.error_bias(_predictions(spark, data_dir))
 
 
 def scored_frames(spark: SparkSession, data_dir: str) -> DataFrame:
