@@ -19,10 +19,10 @@ LINES = 3
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Positions of the lines to remove: ``doc_id`` and ``removed`` (sorted, from 0).
 
-    Lines are compared without blanks at their ends. Lines without a word
+    Lines are compared without blanks and tabs at their ends. Lines without a word
     take no part: windows reach across them and they are never removed.
     """
-    lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), F.trim(F.translate(x, "\t\r", "  ")).alias("line")))
+    lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), F.btrim(x, F.lit(" \t\r")).alias("line")))
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.filter(lines, lambda x: x["line"] != "").alias("lines"))
     rows = rows.where(F.size("lines") >= LINES)
     rows = rows.select("doc_id", F.transform("lines", lambda x: F.struct(x["at"].alias("at"), F.xxhash64(x["line"]).alias("one"), F.xxhash64(x["line"], F.lit(1)).alias("two"))).alias("lines"))
