@@ -48,6 +48,14 @@ def share_budget(children: DataFrame, parent: list[str], key: str) -> DataFrame:
     return rows.withColumn("share", F.coalesce(F.least(F.col("capacity"), F.col("level") * F.col("weight")), F.lit(0.0))).drop("level")
 
 
+def _weight(weights: dict[str, dict[str, float]], level: str) -> Column:
+    """Weight of the row's name at ``level``; 1 for a name without one."""
+    if not weights.get(level):
+        return F.lit(1.0)
+    known = F.create_map(*[F.lit(x) for name, weight in weights[level].items() for x in (name, float(weight))])
+    return F.coalesce(F.get(F.map_values(F.map_filter(known, lambda k, _: k.eqNullSafe(F.col(level)))), F.lit(0)), F.lit(1.0))
+
+
 def leaf_budgets(leaves: DataFrame, weights: dict[str, dict[str, float]], budget: float, max_epochs: float) -> DataFrame:
     """Tokens to take from every leaf.
 
@@ -55,13 +63,12 @@ def leaf_budgets(leaves: DataFrame, weights: dict[str, dict[str, float]], budget
     weights among siblings by level and name. Names without a weight count
     1 (0 excludes one). Adds ``share``, in tokens.
     """
-    tree = leaves.withColumn("capacity", F.col("tokens") * F.lit(float(max_epochs))).withColumn("share", F.lit(float(budget))).withColumn("root", F.lit(0))
+    excluded = reduce(lambda x, y: x | y, [_weight(weights, level) <= 0 for level in LEVELS])
+    capacity = F.when(excluded, 0.0).otherwise(F.col("tokens") * F.lit(float(max_epochs)))
+    tree = leaves.withColumn("capacity", capacity).withColumn("share", F.lit(float(budget))).withColumn("root", F.lit(0))
     for depth, level in enumerate(LEVELS):
         parent, node = ["root", *LEVELS[:depth]], ["root", *LEVELS[:depth + 1]]
-        known = F.create_map(*[F.lit(x) for pair in weights.get(level, {}).items() for x in (pair[0], float(pair[1]))]) if weights.get(level) else None
-        weight = F.coalesce(F.get(F.map_values(F.map_filter(known, lambda k, _: k.eqNullSafe(F.col(level)))), F.lit(0)), F.lit(1.0)) if known is not None else F.lit(1.0)
-        children = tree.groupBy(*node).agg(F.sum("capacity").alias("capacity"), F.first("share").alias("budget")).withColumn("weight", weight)
-        children = children.withColumn("capacity", F.when(F.col("weight") > 0, F.col("capacity")).otherwise(0.0))
+        children = tree.groupBy(*node).agg(F.sum("capacity").alias("capacity"), F.first("share").alias("budget")).withColumn("weight", _weight(weights, level))
         shares = share_budget(children, parent, level).select(*[F.col(c).alias(f"_{c}") for c in node], F.col("share").alias("_share"))
         match = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in node])
         tree = tree.join(shares, match).select(*leaves.columns, "capacity", "root", F.col("_share").alias("share"))
