@@ -83,19 +83,20 @@ class _Weights(dict):
 def segments(weights: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (first, last, score), from left to right."""
     total = np.cumsum(weights)
-    found: list[list] = []  # first, last, sum before, sum after
+    found: list[list] = []  # first, last, sum before, sum after, place of the nearest segment to the left with a lower sum before (-1: none)
     for i in np.flatnonzero(weights > 0).tolist():
         new = [i, i, float(total[i] - weights[i]), float(total[i])]
+        k = len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= new[2]:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= new[3]:
                 break
             new = [found[k][0], new[1], found[k][2], new[3]]
-            del found[k:]
-        found.append(new)
-    return [(a, b, after - before) for a, b, before, after in found]
+            k, left = found[k][4], k
+            del found[left:]
+        found.append([*new, k])
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 def _best_stretch(words: list[str], scores: np.ndarray) -> float:
@@ -183,15 +184,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_S
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows with a NULL are
     skipped), ``docs`` has ``doc_id`` and ``text``. Of each class at most
     the given number of texts is used, chosen by a hash of the id; so the
-    model's size is bounded. Without labels of both classes no text is
-    toxic: the probability is the share of toxic labels everywhere.
+    model's size is bounded. Without labels of both classes nothing tells
+    toxic texts from others, so none is: the probability is 0 everywhere.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
     shares = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     total, n_toxic = sum(shares.values()), shares.get(1, 0)
     base = (n_toxic + 0.5) / (total + 1)
     if not 0 < n_toxic < total:
-        return ToxicityModel({}, base, intercept=_logit(base), slope=0.0)
+        return ToxicityModel({}, base, intercept=-math.inf, slope=0.0)
     pick = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for k, n in ((1, toxic_sample), (0, clean_sample))]
     sample = docs.select("doc_id", "text").join(F.broadcast(pick[0].union(pick[1])), "doc_id").dropDuplicates(["text"]).select("text", "toxic").persist()
     units = sample.mapInArrow(_count_units, "unit string, toxic long, clean long").groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") + F.col("clean") >= RARE).toPandas()
