@@ -285,3 +285,51 @@ def test_pipeline_keeps_documents_without_id_and_one_of_repeated_rows(spark, tmp
     assert Counter(map(tuple, kept.collect())) == Counter([made[0], *made[3:]])
     clean = corpus_pipeline.drop_benchmark_items(spark, kept, str(tmp_path))
     assert Counter(map(tuple, clean.collect())) == Counter([made[0], made[3], made[4]])
+
+
+def test_tabs_within_lines_tell_lines_apart(spark):
+    texts = ["a b\nc d\ne f", "a\tb\nc\td\ne\tf", "\ta b \nc d\t\n e f\r"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()] == [texts[0], texts[1], ""]
+
+
+def test_an_excluded_name_leaves_its_budget_to_others(spark):
+    leaves = spark.createDataFrame([("x", "en", "s", 5000), ("x", "de", "s", 5000), ("y", "de", "s", 9000)], "domain string, lang string, source string, tokens long")
+    weights = {"domain": {"x": 0.5, "y": 0.5}, "lang": {"de": 0}}
+    shares = {(r.domain, r.lang): r.share for r in mixing.leaf_budgets(leaves, weights, 5000, 1.0).collect()}
+    assert shares == {("x", "en"): 5000, ("x", "de"): 0, ("y", "de"): 0}
+
+
+def test_without_labels_no_text_is_toxic(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    for labels in ([], [(1, 1)], [(1, 0)]):
+        model = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert [r.t.score < 1e-9 for r in docs.select(toxicity.toxicity(F.col("text"), model).alias("t")).collect()] == [True, True]
+
+
+def test_segments_of_a_long_text_are_maximal_and_quick():
+    import time
+
+    import numpy as np
+
+    def maximal(weights, start=0):
+        """The best stretch, shortest first, then those on both sides of it."""
+        total = np.concatenate([[0], np.cumsum(weights)])
+        pairs = [(total[b] - total[a], a - b, a, b) for a in range(len(weights)) for b in range(a + 1, len(weights) + 1)]
+        if not pairs or max(pairs)[0] <= 0:
+            return []
+        score, _, a, b = max(pairs)
+        return [*maximal(weights[:a], start), (start + a, start + b - 1, score), *maximal(weights[b:], start + b)]
+
+    rng = np.random.default_rng(9)
+    for _ in range(200):
+        weights = rng.integers(-4096, 4096, rng.integers(0, 25)) / 1024 + rng.integers(1, 99, 1) / 2**20
+        assert toxicity.segments(weights) == maximal(weights)
+    start = time.time()
+    assert len(toxicity.segments(np.tile([1.0, -1.001], 100_000))) == 100_000
+    assert time.time() - start < 5
+
+
+def test_records_carry_their_date():
+    head = warc._record(1, "http://a.example", b"x", None, "2024-01-31T12:00:00Z").split(b"\r\n\r\n")[0]
+    assert b"\r\nWARC-Date: 2024-01-31T12:00:00Z" in head

@@ -19,6 +19,7 @@ import posixpath
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
@@ -43,13 +44,14 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page_id: int, url: str, payload: bytes, refers_to: int | None) -> bytes:
+def _record(page_id: int, url: str, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record; a revisit keeps the HTTP header of its page and drops the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     header = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
+        "WARC-Date": date,
         "WARC-Target-URI": " ".join((url or "").split()),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "Content-Type": "application/http; msgtype=response",
@@ -69,7 +71,7 @@ def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | No
         return None
 
 
-def _write(folder: str):
+def _write(folder: str, date: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
@@ -105,7 +107,7 @@ def _write(folder: str):
 
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "refers_to")), strict=True):
-                record = _record(row[0], row[1], (row[2] or "").encode("utf-8", "replace"), row[3])
+                record = _record(row[0], row[1], (row[2] or "").encode("utf-8", "replace"), row[3], date)
                 if out:
                     add(record)
                     if archives[-1][2] >= ARCHIVE_BYTES:
@@ -172,24 +174,26 @@ def _read(folder: str):
     return run
 
 
-def write_archives(pages: DataFrame, least_payload: int = LEAST_PAYLOAD) -> tuple[str, DataFrame]:
+def write_archives(pages: DataFrame, least_payload: int = LEAST_PAYLOAD, date: str | None = None) -> tuple[str, DataFrame]:
     """Write every page as a WARC record; return the folder and the manifest of its archives.
 
     Reads ``page_id``, ``url`` and ``html`` (NULL: an empty payload). Of
     pages with an equal payload of at least ``least_payload`` bytes, the
     one with the largest id is a response and the others are revisits of
     it; rows that share the largest id are all responses. Pages without an
-    id revisit one that has an id, or else are responses.
+    id revisit one that has an id, or else are responses. ``date`` is when the
+    pages were fetched (UTC, as 2024-01-31T12:00:00Z), by default now.
     """
     spark = pages.sparkSession
     folder = work_dir(spark, "corpus", "archives", fresh=True)
-    if "://" not in folder and not folder.startswith("file:"):
-        folder = f"file://{folder}"
+    if ":" not in folder.split("/")[0]:  # on the file system that Spark writes to
+        default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        folder = f"file://{folder}" if default.startswith("file:") else default.rstrip("/") + folder
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     keyed = pages.withColumn("digest", F.sha1(F.col("html").cast("binary")))
     repeated = keyed.where(F.octet_length("html") >= least_payload).groupBy("digest").agg(F.max("page_id").alias("newest"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "newest")
     known = keyed.join(repeated, "digest", "left").select("page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("newest")), F.col("newest")).alias("refers_to"))
-    manifest = stored(known.mapInArrow(_write(folder), "archive string, n_records long, n_bytes long"), "manifest")
+    manifest = stored(known.mapInArrow(_write(folder, date or f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"), "archive string, n_records long, n_bytes long"), "manifest")
     return folder, manifest
 
 
