@@ -273,6 +273,19 @@ def _vocabulary(keys: np.ndarray, counts: np.ndarray, total: int, distinct: int,
     return model
 
 
+def _least_count(words: DataFrame) -> int:
+    """The count from which words are frequent, so that at most ``FREQUENT`` are."""
+    step = F.floor(F.log2("n") * 16)  # counts within 4.5 % share a step
+    steps = words.where("n > 1").groupBy(step.alias("step")).agg(F.min("n").alias("least"), F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect()
+    room, least = FREQUENT, np.iinfo(np.int64).max
+    for row in steps:
+        room -= row["words"]
+        if room < 0:
+            break
+        least = row["least"]
+    return int(least)
+
+
 def _average(parts: pa.Table) -> pa.Table:
     share = parts["tokens"].to_numpy() / max(1, parts["tokens"].to_numpy().sum())
     weights = np.stack([np.frombuffer(x, np.float32) for x in parts["weights"].to_pylist()])
@@ -285,7 +298,7 @@ def train(docs: DataFrame) -> LanguageModel:
     words = docs.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = stored(words, "word_counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    top = words.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = words.where(F.col("n") >= _least_count(words)).orderBy(F.desc("n"), "word").toPandas()
     model = _vocabulary(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), total, distinct, docs.count())
     model.rare = words
     spark, share = docs.sparkSession, F.pmod(F.xxhash64("text"), F.lit(sum(ROUNDS)))
