@@ -67,7 +67,7 @@ class SortedLists:
             else:
                 rows, bound = np.flatnonzero(unmet), -np.inf
             unmet[rows] = False
-            yield rows, self.x[rows] @ anchor, bound
+            yield rows, (self.x @ anchor)[rows] if 4 * len(rows) > n else self.x[rows] @ anchor, bound
             read, until = until, until * 4
 
 
@@ -196,7 +196,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
 
     def past_shards(with_anchors: DataFrame) -> DataFrame:
         every = placed.unionByName(with_anchors, allowMissingColumns=True)
-        return every.repartition(shards, "shard").sortWithinPartitions("shard", "anchor")
+        return every.repartition(4 * shards, "shard").sortWithinPartitions("shard", "anchor")
 
     near = past_shards(anchors).mapInArrow(_positives(positives), "anchor_id long, positive_id long, positive_score long")
     chosen = _first(near, ["anchor_id"], "positive_score", "positive_id", positives)
