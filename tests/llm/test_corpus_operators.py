@@ -275,6 +275,16 @@ def test_questions_with_repeated_phrases_are_found():
     assert got[0][1] == len(item.split())
 
 
+def test_questions_with_other_names_and_number_words_are_found():
+    item = "Betty saves money. Betty has 50 dollars. Anna gives her 15 dollars. How much money does she need for three red balls?"
+    renamed = item.replace("Betty", "Clara").replace("Anna", "Julia")
+    spelled = item.replace("three", "seven")
+    clash = item.replace("Anna", "Betty")  # two persons of the question can't be one
+    got = benchmark_hits(item, item, renamed, spelled, clash, item.lower(), "Clara saves money for a red ball.")
+    assert [(doc, differs) for doc, _, differs in got] == [(0, False), (1, True), (2, True), (4, False)]
+    assert all(n == len(item.split()) for _, n, _ in got)
+
+
 def test_pipeline_keeps_documents_without_id_and_one_of_repeated_rows(spark, tmp_path):
     item = "How many apples does a farmer with two large orchards pick in one week?"
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

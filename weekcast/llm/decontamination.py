@@ -34,15 +34,26 @@ BLOCK_ITEMS = 20_000  # benchmark items that a task holds at once
 # Units of measurement that figures carry.
 UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "miles", "mile", "mg", "g", "kg", "grams", "pounds", "ml", "l", "liters", "litres", "seconds", "minutes", "hours", "days", "weeks", "months", "years", "dollars", "euros", "cents", "percent", "degrees"]
 
+# Numbers written as words. "One" is left out, as it mostly isn't a figure.
+NUMBER_WORDS = ["two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven", "twelve", "thirteen", "fourteen", "fifteen", "sixteen", "seventeen", "eighteen", "nineteen", "twenty", "thirty", "forty", "fifty", "sixty", "seventy", "eighty", "ninety", "hundred", "thousand", "million"]
+
+# Words that often start a sentence and are no names there.
+STARTERS = ["a", "after", "all", "an", "and", "are", "as", "at", "before", "but", "by", "can", "do", "does", "each", "every", "for", "from", "he", "her", "his", "how", "i", "if", "in", "is", "it", "its", "many", "my", "no", "of", "on", "one", "or", "our", "she", "so", "some", "that", "the", "their", "then", "there", "these", "they", "this", "those", "to", "was", "we", "were", "what", "when", "where", "which", "while", "who", "why", "with", "you", "your"]
+
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))  # template values of the slots; other words have their hash
 _ENDS = np.zeros(256, bool)
-_ENDS[list(b".!?:\n")] = True  # a word after one of these starts a sentence, so its capital makes no name
+_ENDS[list(b".!?:\n")] = True  # a word after one of these starts a sentence, and has a capital even if it is no name
 _DIGITS = np.zeros(256, bool)
 _DIGITS[48:58] = True
-_UNIT_HASHES = np.sort(word_hashes([x.encode() for x in UNITS])[0])
+_UNIT_HASHES, _NUMBER_HASHES, _STARTER_HASHES = (np.sort(word_hashes([x.encode() for x in words])[0]) for words in (UNITS, NUMBER_WORDS, STARTERS))
 _FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("n_words", pa.int32()), ("n_found", pa.int32()), ("changed", pa.bool_())])
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values occur in a short sorted array."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 class Templates:
     """Template values of all words of some texts, with what fills the slots."""
 
@@ -59,10 +70,10 @@ class Templates:
         capital = np.where(wide, changed(1), changed(0)) & ~np.where(wide, changed(2) | changed(3), changed(1))
         ends = np.cumsum(_ENDS[raw], dtype=np.int32)[at]
         starts = np.concatenate([[True], ends[1:] != ends[:-1]]) if len(at) else np.empty(0, bool)
-        nearest = np.minimum(np.searchsorted(_UNIT_HASHES, values), len(_UNIT_HASHES) - 1)
-        unit = _UNIT_HASHES[nearest] == values
+        name = capital & ~(starts & _among(values, _STARTER_HASHES))
+        number = _DIGITS[first] | _among(values, _NUMBER_HASHES)
         self.words = values
-        self.values = np.where(_DIGITS[first], NUMBER, np.where(capital & ~starts, NAME, np.where(unit, UNIT, values)))
+        self.values = np.where(number, NUMBER, np.where(name, NAME, np.where(_among(values, _UNIT_HASHES), UNIT, values)))
         n = max(0, len(values) - WINDOW + 1)
         self.inside = inside(self.offsets, WINDOW, n)
         worded = np.concatenate([[0], np.cumsum(self.values > UNIT)])
@@ -137,7 +148,9 @@ class Items:
         a = max(begin, int(own.offsets[doc]) - shift)
         b = max(a, min(end, int(own.offsets[doc + 1]) - shift))
         equal = np.zeros(end - begin, bool)
-        equal[a - begin:b - begin] = getattr(self.templates, kind)[a:b] == getattr(own, kind)[a + shift:b + shift]
+        equal[a - begin:b - begin] = self.templates.words[a:b] == own.words[a + shift:b + shift]
+        if kind == "values":  # equal words count too, though a text without capitals shows no names
+            equal[a - begin:b - begin] |= self.templates.values[a:b] == own.values[a + shift:b + shift]
         return _in_runs(equal)
 
     def _covered(self, own: Templates, doc: int, item: int, shifts: set) -> tuple[int, bool]:
