@@ -15,6 +15,11 @@ from weekcast.llm import decontamination, line_dedup, mixing, near_dedup, querie
 from weekcast.llm.stored import stored
 
 
+def by_key(docs: DataFrame) -> DataFrame:
+    """Each document as ``doc`` with a ``key``: its id, or a hash of its text if it has none."""
+    return docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("key"), F.struct("*").alias("doc"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity stays below the threshold."""
     model = queries.toxicity_model(spark, docs, data_dir)
@@ -35,15 +40,18 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    keyed = docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))  # documents without an id are told apart by their text
-    found = decontamination.find_benchmark_items(keyed.select(F.col("key").alias("doc_id"), "text"), queries.table(spark, data_dir, "benchmark"))
+    keyed = by_key(docs)
+    found = decontamination.find_benchmark_items(keyed.select(F.col("key").alias("doc_id"), "doc.text"), queries.table(spark, data_dir, "benchmark"))
     contaminated = stored(found.select(F.col("doc_id").alias("key")).distinct(), "contaminated")
-    return keyed.join(contaminated, "key", "left_anti").drop("key")
+    return keyed.join(contaminated, "key", "left_anti").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents and epochs of the training mix."""
-    return mixing.mix_sources(docs, queries.domain(), queries.MIX_WEIGHTS)
+    """The training mix: a row for each document and epoch that takes it, with the cleaned text."""
+    keyed = by_key(docs)
+    known = keyed.select(F.col("key").alias("doc_id"), "doc.text", "doc.lang", "doc.source")
+    taken = mixing.mix_sources(known, queries.domain(), queries.MIX_WEIGHTS).withColumnRenamed("doc_id", "key").distinct()
+    return taken.join(keyed, "key").select("doc.doc_id", "domain", "lang", "source", "n_tokens", "epoch", "doc.text")
 
 
 STAGES = [
