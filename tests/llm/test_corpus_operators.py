@@ -297,6 +297,17 @@ def test_pipeline_keeps_documents_without_id_and_one_of_repeated_rows(spark, tmp
     assert Counter(map(tuple, clean.collect())) == Counter([made[0], made[3], made[4]])
 
 
+def test_pipeline_mix_returns_texts(spark):
+    texts = [" ".join(prose(i, 40)) for i in range(60)]
+    made = [(i if i % 3 else None, text, "en", f"src{i % 2}", i) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string, source string, key int")  # a column of the documents may be named like one of the stage
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    known = {text: (doc_id, source) for doc_id, text, _, source, _ in made}
+    assert mixed and all(known[r.text] == (r.doc_id, r.source) and r.n_tokens == len(r.text.split()) for r in mixed)
+    assert len({(r.text, r.epoch) for r in mixed}) == len(mixed)
+    assert 0.3 * len(made) < len(mixed) <= 0.5 * len(made)
+
+
 def test_tabs_within_lines_tell_lines_apart(spark):
     texts = ["a b\nc d\ne f", "a\tb\nc\td\ne\tf", "\ta b \nc d\t\n e f\r"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
