@@ -219,6 +219,12 @@ def test_licences_are_recognised():
     mit = ".\n".join(license_scan.SENTENCES[k] for k in ("mit-grant", "mit-notice", "mit-warranty")).replace("software and", "software\nand")
     assert scan(mit) == ["MIT"]
     assert scan("Intro.\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0.") == ["MIT", "CC-BY-NC-4.0"]
+    bsd = ".\n".join(license_scan.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"))
+    assert scan(bsd.replace("*", "Example Tools, Inc.")) == scan(bsd.replace("*", "the copyright holder")) == ["BSD-3-Clause"]
+    assert scan(bsd.replace("*", "many words " * 10)) == ["BSD-2-Clause"]  # too long for a name
+    assert scan("// SPDX-License-Identifier: LGPL-2.1-or-later\nint main() {}\n# SPDX-License-Identifier: MIT") == ["LGPL-2.1", "MIT"]
+    assert scan("This text is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.") == ["CC-BY-SA-3.0"]
+    assert scan(license_scan.SENTENCES["agpl-free"] + ".") == ["AGPL-3.0"]
     assert scan("We read the MIT License. It was released under stress.") == []
     assert all(any(k in " ".join(words) for k in license_scan.KEYWORDS) for words in license_scan.known_sentences())
 
