@@ -106,6 +106,19 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert 10 < len(set(want)) < 140
 
 
+def test_pairs_among_unlike_texts_of_a_group_are_found(spark):
+    """All texts share a long passage; each has one barely similar partner and is unlike the others."""
+    rng, passage, texts = random.Random(3), prose(12, 110, 5000), []
+    for i in range(150):
+        one = passage + [f"own{i}x{k}" for k in range(50)]
+        other = list(one)
+        for at in rng.sample(range(10, 150, 10), 3):
+            other[at] = f"new{i}x{at}"
+        texts += [" ".join(one), " ".join(other)]
+    got = near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(300)}
+
+
 def test_alignment_keeps_order():
     a = list(range(100))
     assert near_dedup.aligned_similarity(a, a) == 1

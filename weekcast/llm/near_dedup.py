@@ -7,23 +7,22 @@ value if they share these shingles in the same order, so agreement
 follows edit similarity rather than mere overlap.
 
 Texts that agree on all values of a band are candidates. A band's group
-can hold a large share of the corpus, so its most typical text (the one
-in the largest groups) leads and all members are compared with it; most
-near copies of one text are connected after that. The members that aren't
-are parted by further sketch values, on which unlike texts differ soon,
-and every part gets a leader of its own, until none holds unconnected
-texts. So a text meets one leader a part, however large its group is.
-Shingles that no other candidate has can't be aligned;
-their number bounds how similar two texts can be, and pairs below that
-bound, or with too few sketch values in common, are dropped during the
-join. The others are aligned. Classes are the connected components of the
-aligned links.
+can hold a large share of the corpus, so one text of each group leads and
+is compared with the others, and the next turn takes other leaders, until
+they connect little that is new. What a group still holds apart is then
+compared pair by pair, so no similar candidates are missed.
+
+Every text carries a bitmap of its shingles. The bits in which two texts
+differ are at most the shingles in which they differ, so pairs that differ
+in too many can't be similar and are dropped during the join. The others
+are aligned. Classes are the connected components of the aligned links.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +36,15 @@ from weekcast.llm.words import mix, normalised, slices, window_hashes, word_hash
 SHINGLE = 5
 SIMILARITY = 0.8
 TAKEN = 2
-BANDS, ROWS = 16, 3  # finds 99 % of the pairs whose similarity is just SIMILARITY
-AGREEING = 16  # sketch values that candidates share at least; similar texts share 31 on average, with a deviation of 3
-WAYS = 4  # in which the rest of a band's group is parted, each by other sketch values
+VALUES, ROWS = 48, 3  # sketch values, and how many of them make a band
+BANDS = 2 * VALUES // ROWS  # each value is in two, with other companions; finds 99.9 % of the pairs whose similarity is just SIMILARITY
+BITS = 1024  # of a text's bitmap
+FEW = 200  # links of a turn from which further leaders connect too little
+SLICE = 1000  # members of a group that a task compares at once with those that no leader connected
 
 _PLACE = np.uint64((1 << 24) - 1)
-_SKETCHED = pa.schema([("doc_id", pa.int64()), ("high", pa.int64()), ("low", pa.int64()), ("bands", pa.list_(pa.int64())), ("marks", pa.list_(pa.int64()))])
+_SKETCHED = pa.schema([("doc_id", pa.int64()), ("high", pa.int64()), ("low", pa.int64()), ("size", pa.int64()), ("bands", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
 _WORDS = pa.schema([("doc_id", pa.int64()), ("words", pa.binary())])
-_SHINGLES = pa.schema([("doc_id", pa.int64()), ("shingle", pa.int64())])
 _TESTED = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("similarity", pa.float64())])
 
 
@@ -82,6 +82,12 @@ def order_sketches(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray, n:
     return out
 
 
+def bitmaps(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """``BITS`` bits for each of ``n`` texts; every value of a text flips one of them."""
+    at = owner * BITS + (values % np.uint64(BITS)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=n * BITS) & 1).astype(bool).reshape(n, BITS), axis=1).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
@@ -97,19 +103,19 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.bincount(owner, minlength=part.num_rows)
             used = sizes >= TAKEN
             values = _occurrences(shingles, owner)[used[owner]] if len(owner) else shingles
-            bands, marks = ([[] for _ in range(part.num_rows)] for _ in range(2))
+            bands, bits = ([[] for _ in range(part.num_rows)] for _ in range(2))
             if used.any():
-                sizes = sizes[used]
-                begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-                found = order_sketches(values, begins, sizes, BANDS * ROWS)
-                short = found.astype(np.uint8).view("<i8").tolist()  # a byte of each value
-                found = found.reshape(-1, BANDS, ROWS)
+                own_sizes = sizes[used]
+                begins = np.concatenate([[0], np.cumsum(own_sizes)[:-1]])
+                found = order_sketches(values, begins, own_sizes, VALUES)
+                found = np.concatenate([found.reshape(-1, VALUES // ROWS, ROWS), found.reshape(-1, ROWS, VALUES // ROWS).transpose(0, 2, 1)], axis=1)
+                maps = bitmaps(values, np.repeat(np.arange(len(own_sizes)), own_sizes), len(own_sizes)).tolist()
                 keys = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(len(found), 0)
                 for r in range(ROWS):
                     keys = mix(keys + found[:, :, r])
-                for i, own, mark in zip(np.flatnonzero(used), keys.view(np.int64).tolist(), short, strict=True):
-                    bands[i], marks[i] = own, mark
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids[0]), pa.array(ids[1]), *(pa.array(x, pa.list_(pa.int64())) for x in (bands, marks))], schema=_SKETCHED)
+                for i, own, bitmap in zip(np.flatnonzero(used), keys.view(np.int64).tolist(), maps, strict=True):
+                    bands[i], bits[i] = own, bitmap
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids[0]), pa.array(ids[1]), pa.array(sizes, pa.int64()), *(pa.array(x, pa.list_(pa.int64())) for x in (bands, bits))], schema=_SKETCHED)
 
 
 def _pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,13 +127,6 @@ def _pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(packed, pa.binary())], schema=_WORDS)
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc_id, words in zip(batch.column("doc_id").to_pylist(), batch.column("words").to_pylist(), strict=True):
-            shingles = _shingles(words)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), doc_id)), pa.array(shingles.view(np.int64))], schema=_SHINGLES)
-
-
 def _shingles(words: bytes) -> np.ndarray:
     return window_hashes(mix(np.frombuffer(words, "<u4").astype(np.uint64)), SHINGLE)
 
@@ -177,61 +176,48 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, pa.float64())], schema=_TESTED)
 
 
-def _differing(a: str, b: str) -> Column:
-    """Number of sketch values whose bytes differ between two columns of marks."""
-    total = F.lit(0)
-    for i in range(BANDS * ROWS // 8):
-        bits = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
-        for by in (4, 2, 1):  # the lowest bit of each byte becomes 1 if any of its bits is
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, by))
-        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
-    return total
-
+def _possible(one: str, other: str) -> Column:
+    """Whether two texts, structs with ``size`` and ``bits``, differ in few enough shingles to be similar."""
+    bits = [F.bit_count(F.get(f"{one}.bits", F.lit(i)).bitwiseXOR(F.get(f"{other}.bits", F.lit(i)))) for i in range(BITS // 64)]
+    sizes = F.col(f"{one}.size"), F.col(f"{other}.size")
+    most = (sizes[0] + sizes[1]) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+    return (F.abs(sizes[0] - sizes[1]) <= most) & (reduce(Column.__add__, bits) <= most)
 
-def _sizes(words: DataFrame) -> DataFrame:
-    """Shingles of every text that can have a similar one: ``size`` of all, ``common`` of those that occur again."""
-    once = words.mapInArrow(_shingle_rows, "doc_id long, shingle long").groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")).where("n = 1")
-    sizes = words.select("doc_id", (F.octet_length("words") / 4 - (SHINGLE - 1)).alias("size"))
-    sizes = sizes.join(once.groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")), "doc_id", "left")
-    return sizes.select("doc_id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common")).where(F.col("common") >= SIMILARITY * F.col("size") - 1e-6)
 
+def _led(members: DataFrame, turn: int) -> DataFrame:
+    """Possible pairs of each group's leader of this turn with the members that aren't connected with it."""
+    leaders = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("text.doc_id", "band", F.lit(turn)).alias("order"), "text")).alias("first"), F.min("text.label").alias("least"), F.max("text.label").alias("most"))
+    leaders = leaders.where("least <> most").select("band", F.col("first.text").alias("other"))
+    return members.join(leaders, "band").where((F.col("text.label") != F.col("other.label")) & _possible("text", "other"))
 
-def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Give every text the smallest label among its own and those of the texts it links to."""
-    ends = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = ends.join(labels.withColumnRenamed("doc_id", "b"), "b").groupBy(F.col("a").alias("doc_id")).agg(F.min("label").alias("least"))
-    return labels.join(least, "doc_id", "left").select("doc_id", F.least("label", "least").alias("label"))
 
+def _apart(members: DataFrame) -> DataFrame:
+    """All possible pairs of members of a group that aren't connected.
 
-def _parted(groups: DataFrame, ways: int, values: int) -> DataFrame:
-    """Part every group by the ``values`` sketch values that are next for its members, in several ways at once."""
-    n = BANDS * ROWS
-    starts = [F.pmod(F.col("next") + way * (n // ways), F.lit(n)).cast("int") for way in range(ways)]
-    groups = groups.withColumn("next", F.explode(F.array(*starts)))
-    own = F.expr(f"transform(sequence(next, next + {values - 1}), i -> shiftrightunsigned(marks[i % {n} div 8], cast(i % 8 * 8 as int)) & 255)")
-    return groups.withColumn("band", F.xxhash64("band", "next", own)).withColumn("next", F.col("next") + values)
+    Those outside the group's largest connected part are compared with
+    every member, slice by slice, so that no task gets a whole group.
+    """
+    parts = members.groupBy("band", F.col("text.label").alias("label")).agg(F.count(F.lit(1)).alias("n"))
+    groups = parts.groupBy("band").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    groups = groups.select("band", F.col("main.label").alias("main"), F.ceil(F.col("n") / SLICE).alias("slices"))
+    open_ = stored(members.join(groups, "band"), "open_groups")
+    rest = open_.where("text.label <> main").select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), F.col("text").alias("other"))
+    sliced = open_.select("band", F.pmod(F.xxhash64("text.doc_id"), "slices").alias("slice"), "text")
+    return sliced.join(rest, ["band", "slice"]).where((F.col("text.label") != F.col("other.label")) & _possible("text", "other"))
 
 
-def _links(groups: DataFrame, words: DataFrame) -> DataFrame:
-    """Aligned links (``a`` < ``b``) that connect the similar texts of every group.
+def _links(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Aligned links (``a`` < ``b``) that connect all similar texts that share a band.
 
-    ``groups`` has the columns ``band``, ``next`` (the sketch value after
-    the band's own), ``doc_id``, ``marks``, ``size``, ``common`` and
-    ``order``; the smallest order leads. Texts with an equal label are
-    known to be connected, so they aren't aligned. A leader is compared
-    with all others of its group and then leaves it, and the rest is
-    parted, by twice as many sketch values in each round; a part ends once
-    its texts share a label.
+    ``texts`` has the columns ``doc_id``, ``size``, ``bands`` and ``bits``.
+    Texts that links connect already aren't compared again.
     """
-    parallel = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    labels = groups.select("doc_id", F.col("order").alias("label")).distinct()
-    open_, tested, ways, values = groups.withColumn("label", F.col("order")), None, WAYS, 1
+    parallel = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    labelled, tested, turn, last = texts.withColumn("label", F.col("doc_id")), None, 0, False
     while True:
-        leaders = open_.groupBy("band").agg(F.min(F.struct("order", "doc_id", "label", "marks", "size", "common")).alias("led"))
-        possible = F.least("common", "led.common") >= (F.col("size") + F.col("led.size")) * SIMILARITY / (1 + SIMILARITY) - 1e-6
-        alike = _differing("marks", "led.marks") <= BANDS * ROWS - AGREEING
-        pairs = open_.join(leaders, "band").where((F.col("label") != F.col("led.label")) & possible & alike)
-        pairs = pairs.select(F.least("doc_id", "led.doc_id").alias("a"), F.greatest("doc_id", "led.doc_id").alias("b"))
+        members = labelled.select(F.explode("bands").alias("band"), F.struct("doc_id", "label", "size", "bits").alias("text"))
+        pairs = _apart(members) if last else _led(members, turn)
+        pairs = pairs.select(F.least("text.doc_id", "other.doc_id").alias("a"), F.greatest("text.doc_id", "other.doc_id").alias("b"))
         pairs = pairs.repartition(parallel, "a", "b").distinct()  # a fixed number: pairs are small rows, but aligning them is work
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -239,13 +225,11 @@ def _links(groups: DataFrame, words: DataFrame) -> DataFrame:
         new = stored(joined.mapInArrow(_align, "a long, b long, similarity double"), "aligned")
         tested = new if tested is None else tested.union(new)
         found = tested.where("similarity > 0")
-        labels = stored(_relabelled(_relabelled(labels, found), found), "labels")
-        left = open_.drop("label").join(leaders.select("band", "led.doc_id"), ["band", "doc_id"], "left_anti").join(labels, "doc_id")
-        left = _parted(left, ways, values)
-        mixed = left.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most").select("band")
-        open_, ways, values = stored(left.join(mixed, "band", "left_semi"), "open"), 1, min(2 * values, BANDS * ROWS)
-        if open_.isEmpty():
+        if last:
             return found
+        turn, last = turn + 1, new.where("similarity > 0").count() <= FEW
+        parts = connected(found).select(F.col("node").alias("doc_id"), "component")
+        labelled = stored(texts.join(parts, "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id")).drop("component"), "labelled")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -264,15 +248,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     document id.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    sketched = stored(docs.mapInArrow(_sketch, "doc_id long, high long, low long, bands array<long>, marks array<long>"), "sketches")
-    texts = stored(sketched.groupBy("high", "low").agg(F.min("doc_id").alias("copy_of"), F.min("bands").alias("bands"), F.min("marks").alias("marks")), "texts")
-    groups = texts.select(F.posexplode("bands").alias("next", "band"), F.col("copy_of").alias("doc_id"), "marks").withColumn("next", (F.col("next") + 1) * ROWS)
-    shared = groups.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    groups = stored(groups.join(shared, "band"), "groups")
-    typical = groups.groupBy("doc_id").agg(F.struct((-F.sum("n")).alias("others"), "doc_id").alias("order"))
-    words = stored(docs.mapInArrow(_pack_words, "doc_id long, words binary").join(typical, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "words")
-    groups = stored(groups.drop("n").join(typical.join(_sizes(words), "doc_id"), "doc_id"), "ordered_groups")
-    links = _links(groups, words)
+    sketched = stored(docs.mapInArrow(_sketch, "doc_id long, high long, low long, size long, bands array<long>, bits array<long>"), "sketches")
+    texts = stored(sketched.groupBy("high", "low").agg(F.min("doc_id").alias("copy_of"), F.min(F.struct("size", "bands", "bits")).alias("sketch")), "texts")
+    bands = texts.select(F.explode("sketch.bands").alias("band"), F.col("copy_of").alias("doc_id"))
+    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    candidates = bands.join(shared, "band", "left_semi").select("doc_id").distinct()
+    candidates = stored(texts.select(F.col("copy_of").alias("doc_id"), "sketch.*").join(candidates, "doc_id", "left_semi"), "candidates")
+    words = stored(docs.mapInArrow(_pack_words, "doc_id long, words binary").join(candidates.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "words")
+    links = _links(candidates, words)
     classes = connected(links)
     ends = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().groupBy(F.col("a").alias("copy_of")).agg(F.count(F.lit(1)).alias("n_links"))
     named = texts.select("high", "low", "copy_of").join(classes.withColumnRenamed("node", "copy_of"), "copy_of", "left").join(ends, "copy_of", "left")
