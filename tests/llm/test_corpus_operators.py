@@ -158,6 +158,16 @@ def test_quality_figures_equal_brute_force(docs):
         assert r.base_failed == (len(words) < 20 or 100 * len(covered) > 30 * len(words))
 
 
+def test_bad_lines_are_removed_before_the_verdict(spark):
+    good = "\n\n".join(" ".join(prose(i, 14)) + "." for i in range(8))
+    menu = "\n".join(["Home", "About us", "Contact", "Our latest news", "Sign in", "Help"])
+    texts = [good, f"{menu}\n{good}\nAll rights reserved", "\n".join([menu] * 3 + ["Opening hours", "Jobs"]), "\n".join(["Roses", "are red", "", "Violets", "are blue"])]
+    got = line_quality.quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [good, good, "", texts[3]]
+    assert [r.kept for r in got] == [True, True, False, False]
+    assert [r.lost_chars for r in got] == [0, len(menu.replace("\n", "")) + 19, len(texts[2].replace("\n", "")), 0]
+
+
 def test_toxic_words_are_learned_with_their_forms(spark):
     rng = random.Random(0)
     made = [(i, " ".join(prose(i, 60) + ([f"zorgle{rng.randrange(500)}" for _ in range(3)] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(400)]

@@ -90,7 +90,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality figures and verdict of every document."""
+    """Quality figures and verdict of every document, and its text without bad lines."""
     return line_quality.quality(table(spark, data_dir, "documents"))
 
 
