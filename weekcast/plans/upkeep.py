@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weekcast.functions import dates
 from weekcast.operators import aggregation as agg
 from weekcast.operators import features as feat
 from weekcast.operators import preparation as prep
@@ -51,6 +52,17 @@ def _lines_of(spark: SparkSession, data_dir: str, orders: DataFrame, series: Dat
     return weekly.categorised(prep.order_lines_table(raw, tables.holidays(spark, data_dir)))
 
 
+def _orders_of_later_customers(spark: SparkSession, data_dir: str, orders: DataFrame, since: DataFrame) -> DataFrame:
+    """All orders of customers who ordered in or after the first week that is renewed in their place.
+
+    Older orders matter only where they make a later purchase a repeated one.
+    """
+    places = since.groupBy(STATE, CITY).agg(F.min("since").alias("since"))
+    located = tables.customers(spark, data_dir).join(places, [STATE, CITY]).select("customer_id", "since")
+    later = F.max(dates.week_start("order_purchase_timestamp") >= F.col("since")).over(Window.partitionBy("customer_id"))
+    return orders.join(located, "customer_id").withColumn("later", later).where("later").select(*tables.ORDER_COLUMNS)
+
+
 def update_weekly_store(store: VersionedStore, data_dir: str, arrived: DataFrame) -> DataFrame:
     """Add ``arrived`` orders to the stored weekly table; return the renewed rows.
 
@@ -61,12 +73,13 @@ def update_weekly_store(store: VersionedStore, data_dir: str, arrived: DataFrame
     spark, stored_orders = store.spark, store.read("orders")
     folder = work_dir(spark, "weekly_update", fresh=True)
     new = weekly.write_table(arrived.select(*tables.ORDER_COLUMNS).distinct().join(stored_orders, "order_id", "left_anti"), f"{folder}/orders")
+    if new.isEmpty():
+        return store.read("weekly").where(F.lit(False))
     lines = _lines_of(spark, data_dir, new).where(reduce(Column.__and__, [F.col(c).isNotNull() for c in SERIES]))
     since = weekly.write_table(lines.groupBy(*SERIES).agg(F.min(WEEK).alias("since")), f"{folder}/since")
-    affected = _lines_of(spark, data_dir, stored_orders.unionByName(new), since).join(since, SERIES).where(F.col(WEEK) >= F.col("since"))
+    later = weekly.write_table(_orders_of_later_customers(spark, data_dir, stored_orders.unionByName(new), since), f"{folder}/later_orders")
+    affected = _lines_of(spark, data_dir, later, since).join(since, SERIES).where(F.col(WEEK) >= F.col("since"))
     renewed = weekly.write_table(agg.city_weekly(affected), f"{folder}/renewed")
-    if new.isEmpty():
-        return renewed
     added = {"orders": (new, F.lit(folder.rsplit("/", 1)[1]))}
     months = {r[0] for r in renewed.select(month()).distinct().collect()}
     if months:
