@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from weekcast.llm import decontamination, license_scan, line_dedup, line_quality, mixing, near_dedup, phrase_dedup, token_counts, toxicity, warc
+from weekcast.llm import components, decontamination, license_scan, line_dedup, line_quality, mixing, near_dedup, phrase_dedup, token_counts, toxicity, warc
 
 WORD = r"[^\x20\x09-\x0D]+"
 DOCS = "doc_id long, text string, lang string, source string, n_chars int, bucket string"
@@ -119,6 +119,19 @@ def test_pairs_among_unlike_texts_of_a_group_are_found(spark):
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(300)}
 
 
+def test_components_end_with_the_round_that_settles_them(spark, monkeypatch):
+    """A path, a cycle and a star; then their stars again, for which one round is enough."""
+    written, store = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(name) or store(df, name))
+    path, cycle, star = [(i, i + 1) for i in range(40)], [(100, 101), (101, 102), (102, 100)], [(209, i) for i in range(200, 209)]
+    got = {(r.node, r.component) for r in components.connected(spark.createDataFrame(path + cycle + star, "a long, b long")).collect()}
+    assert got == {(i, 0) for i in range(41)} | {(i, 100) for i in range(100, 103)} | {(i, 200) for i in range(200, 210)}
+    written.clear()
+    again = components.connected(spark.createDataFrame(sorted(got), "a long, b long"))
+    assert {(r.node, r.component) for r in again.collect()} == got
+    assert len(written) == 1
+
+
 def test_alignment_keeps_order():
     a = list(range(100))
     assert near_dedup.aligned_similarity(a, a) == 1

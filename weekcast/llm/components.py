@@ -26,6 +26,12 @@ def _stars(links: DataFrame, towards: str) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node is a centre or linked to a single centre only, so that another round would change nothing."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("centre")).union(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("centre").alias("centre")).where("up + centre > 1").count() == 0
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Component of every linked node: (``node``, ``component``), the component's smallest node.
 
@@ -33,13 +39,10 @@ def connected(links: DataFrame) -> DataFrame:
     nothing but themselves don't appear. Each round is written to the
     session's shared folder.
     """
-    sign = [F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))]
-    links, before = links.select("a", "b").where("a <> b"), None
+    links = links.select("a", "b").where("a <> b")
     while True:
         links = stored(_stars(_stars(links, "larger"), "smaller"), "stars")
-        now = links.agg(*sign).first()
-        if now == before:
+        if _settled(links):
             break
-        before = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
