@@ -54,6 +54,15 @@ def test_different_settings_give_different_models(spark, planted):
     assert preds[0] != preds[1]
 
 
+def test_training_rows_get_no_more_partitions_than_cores(spark, planted):
+    roles = mdl.FeatureRoles.of(planted)
+    encoder, _ = mdl.fit_encoder(planted, roles)
+    cached, sized = mdl.training_vectors(encoder, planted, "target_1_semana", rows_per_partition=1)
+    assert sized.count() == planted.count() > spark.sparkContext.defaultParallelism
+    assert sized.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    cached.unpersist()
+
+
 def test_trials_are_seeded_and_in_range():
     a, b = mdl.draw_trials(15, 42), mdl.draw_trials(15, 42)
     assert a == b and len(a) == 15

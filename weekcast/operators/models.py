@@ -115,11 +115,15 @@ def training_vectors(encoder: PipelineModel, rows: DataFrame, label: str,
     """(cached, sized): encoded (features, label) rows, cached, and the
     same rows in as many partitions as their count needs. Each boosting iteration runs jobs over every
     partition, so a few hundred weekly rows spread over many partitions
-    would cost far more in scheduling than in work; large tables keep
-    one partition per ``rows_per_partition`` rows."""
+    would cost far more in scheduling than in work; larger tables get
+    one partition per ``rows_per_partition`` rows, up to one per core.
+    Every partition shuffles a histogram per tree node in which each
+    feature may have as many bins as there are cities, so partitions
+    beyond the cores would only multiply what is shuffled."""
     encoded = encoder.transform(rows).select(FEATURES, F.col(label).cast("double").alias(label)).persist()
     n = encoded.count()
-    wanted = max(1, -(-n // rows_per_partition))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = max(1, min(cores, -(-n // rows_per_partition)))
     have = encoded.rdd.getNumPartitions()
     if wanted < have:
         return encoded, encoded.coalesce(wanted)
