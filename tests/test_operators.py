@@ -36,6 +36,36 @@ def test_period_stats_without_keys(spark):
     assert r["product_weight_g_median"] == 42.5
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_of_many_cities_meet_before_they_are_aggregated(spark):
+    rows = [(D(2018, 1, 1), "toys", "SP", c, 10 * i, float(i)) for i, c in enumerate(["a", "b", "a", None, "a"])]
+    df = spark.createDataFrame(rows, f"{agg.WEEK} date, {agg.CATEGORY} string, {agg.STATE} string, {agg.CITY} string, "
+                                     "daytime_in_minutes int, sales_value double")
+    df = df.select("*", *[F.lit(1).alias(c) for c in dict.fromkeys(c for c, _, _ in agg.MEASURES) if c not in df.columns])
+    got = agg.all_cities_weekly(df)
+    assert plan_of(got).index("partial_min") < plan_of(got).index("Exchange")
+    assert sorted(got.collect()) == sorted(agg.city_weekly(df).collect())
+    assert {r.customer_city: (r.sales_value_sum, r.daytime_in_minutes_median) for r in got.collect()} == {"a": (6.0, 20.0), "b": (1.0, 10.0)}
+
+
+def test_series_meet_before_the_national_measures_are_joined(spark):
+    measures = [F.col("id").cast("double").alias(m) for m in agg.MEASURE_NAMES]
+    week = F.date_add(F.lit(D(2018, 1, 1)), (7 * F.col("id")).cast("int"))
+    always = lambda value, name: F.when(F.col("id") >= 0, value).alias(name)  # a plain literal would need no shuffle
+    keys = [week.alias(agg.WEEK), always("toys", agg.CATEGORY)]
+    national = spark.range(3).select(*keys, *measures)
+    city = spark.range(4).select(*keys, always("SP", agg.STATE), always("a", agg.CITY), *measures)
+    table = feat.model_table(city, national)
+    plan = plan_of(table)
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.index("Join") < plan.index("Exchange hashpartitioning")
+    rows = table.orderBy(agg.WEEK).collect()
+    assert [r.freight_mean_national for r in rows] == [0.0, 1.0, 2.0, None]
+    assert [r.freight_mean_national_lag for r in rows] == [None, 0.0, 1.0, 2.0]
+
+
 def test_week_start_and_minute(spark):
     df = spark.createDataFrame([(TS(2017, 1, 1, 10, 30, 59),)], "ts timestamp_ntz")
     r = df.select(dates.week_start("ts").alias("w"), dates.minute_of_day("ts").alias("m"),

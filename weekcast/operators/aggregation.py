@@ -97,6 +97,16 @@ def city_weekly(lines: DataFrame) -> DataFrame:
     return period_stats(lines, CITY_KEYS)
 
 
+def all_cities_weekly(lines: DataFrame) -> DataFrame:
+    """``city_weekly`` for lines of many cities.
+
+    Most groups have only a few lines, and a line is smaller than partial
+    results of 26 measures, so the lines themselves are brought together.
+    """
+    used = dict.fromkeys([*CITY_KEYS, *[c for c, _, _ in MEASURES]])
+    return city_weekly(lines.select(*used).repartition(*CITY_KEYS))
+
+
 def daily_stats(lines: DataFrame) -> DataFrame:
     """Measures per (day, category) over all places."""
     return period_stats(lines, [DAY, CATEGORY])

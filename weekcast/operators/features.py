@@ -92,8 +92,13 @@ def add_history_features(df: DataFrame, features=HISTORY_FEATURES, keys=SERIES_K
 def model_table(city: DataFrame, national: DataFrame, keys=SERIES_KEYS,
                 order=SERIES_ORDER) -> DataFrame:
     """The 154-column model table: city weekly measures, national
-    context and seven history columns for each of 14 features."""
-    return add_history_features(national_context_join(city, national), keys=keys, order=order)
+    context and seven history columns for each of 14 features.
+
+    Series are brought together before the national measures are joined,
+    so that these aren't shuffled with every row. The national table has a
+    row per week and category, few enough to broadcast."""
+    context = national_context_join(city.repartition(*keys), F.broadcast(national))
+    return add_history_features(context, keys=keys, order=order)
 
 
 def add_targets(df: DataFrame, horizons=(1,), source: str = TARGET_SOURCE, keys=SERIES_KEYS,

@@ -252,7 +252,7 @@ def all_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         out = work_dir(spark, "all_series", fresh=True)
         national = weekly.write_table(agg.national_weekly(lines), f"{out}/national_weekly")
-        city = weekly.write_table(agg.city_weekly(lines), f"{out}/city_weekly")
+        city = weekly.write_table(agg.all_cities_weekly(lines), f"{out}/city_weekly")
     finally:
         lines.unpersist()
     return feat.model_table(city, national, keys=ALL_SERIES, order=[WEEK])

@@ -177,7 +177,7 @@ def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_series_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = weekly.categorised(weekly.enriched_lines(spark, data_dir))
-    return agg.city_weekly(lines)
+    return agg.all_cities_weekly(lines)
 
 
 def all_series_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

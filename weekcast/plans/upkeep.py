@@ -35,7 +35,7 @@ def month() -> Column:
 def create_weekly_store(store: VersionedStore, data_dir: str, orders: DataFrame) -> None:
     """Store ``orders`` (deduplicated headers) and the weekly table of all their series."""
     lines = weekly.categorised(weekly.enriched_lines(store.spark, data_dir, orders=orders))
-    store.publish(orders=(orders, F.lit("first")), weekly=(agg.city_weekly(lines), month()))
+    store.publish(orders=(orders, F.lit("first")), weekly=(agg.all_cities_weekly(lines), month()))
 
 
 def _lines_of(spark: SparkSession, data_dir: str, orders: DataFrame, series: DataFrame | None = None) -> DataFrame:
@@ -79,7 +79,7 @@ def update_weekly_store(store: VersionedStore, data_dir: str, arrived: DataFrame
     since = weekly.write_table(lines.groupBy(*SERIES).agg(F.min(WEEK).alias("since")), f"{folder}/since")
     later = weekly.write_table(_orders_of_later_customers(spark, data_dir, stored_orders.unionByName(new), since), f"{folder}/later_orders")
     affected = _lines_of(spark, data_dir, later, since).join(since, SERIES).where(F.col(WEEK) >= F.col("since"))
-    renewed = weekly.write_table(agg.city_weekly(affected), f"{folder}/renewed")
+    renewed = weekly.write_table(agg.all_cities_weekly(affected), f"{folder}/renewed")
     added = {"orders": (new, F.lit(folder.rsplit("/", 1)[1]))}
     months = {r[0] for r in renewed.select(month()).distinct().collect()}
     if months:
